@@ -7,6 +7,7 @@ vectorized where Spark's array lambdas are interpreted per element.
 
 from __future__ import annotations
 
+import functools
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -20,7 +21,9 @@ EMBEDDING_DIM = 1024
 
 
 def has_nan(vec) -> Column:
-    return F.exists(col_of(vec), lambda x: F.isnan(x))
+    """Some element is NaN; a null element counts as NaN, since no score can
+    be computed with it."""
+    return F.exists(col_of(vec), lambda x: x.isNull() | F.isnan(x))
 
 
 def squared_norm(vec) -> Column:
@@ -90,7 +93,15 @@ def _unit_float_lists(arr: pa.Array) -> pa.Array:
     return out.cast(pa.list_(pa.float32()))
 
 
-@F.arrow_udf("array<float>")
-def unit_float(vec: pa.Array) -> pa.Array:
-    """Arrow UDF: the vector divided by its L2 norm, stored as float."""
-    return _unit_float_lists(vec)
+@functools.lru_cache(maxsize=None)
+def _unit_float_udf():
+    @F.arrow_udf("array<float>")
+    def unit_float_lists(vec: pa.Array) -> pa.Array:
+        return _unit_float_lists(vec)
+    return unit_float_lists
+
+
+def unit_float(vec) -> Column:
+    """The vector divided by its L2 norm (double), stored as float; any
+    length; a zero vector stays zero."""
+    return _unit_float_udf()(col_of(vec))
