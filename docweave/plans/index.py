@@ -93,17 +93,18 @@ def approx_knn(spark: SparkSession, data_dir: str, k: int = 10, probe_share: flo
     return hits.select("query_id", "rank", "id", "score")
 
 
-def build_vector_index_at(spark: SparkSession, data_dir: str, out_dir: str,
-                          embedder: str = STORED_EMBEDDER, dim: int = EMBEDDING_DIM) -> DataFrame:
-    """Validate, normalize, train, assign and write the index to ``out_dir``.
+def write_index(spark: SparkSession, chunks: DataFrame, out_dir: str, embedder: str,
+                dim: int = EMBEDDING_DIM) -> DataFrame:
+    """Validate, normalize, train, assign and write an index of ``chunks``
+    (one row per id: id, path, chunk, embedding) to ``out_dir``.
 
     Tables: ``quarantine`` (invalid vectors), ``centroids``, ``postings``
     (partitioned by a bucket of list_id and sorted by list_id inside each
     file, so a list reads as few row groups), ``chunks`` (id, list_id, path,
     chunk) and, written last, ``manifest``. An index without a manifest is
-    an interrupted build and is refused by ``load_index``.
+    an interrupted build and is refused by ``load_index``. A rerun into the
+    same folder overwrites every table.
     """
-    chunks = once_per_key(read_table(spark, data_dir, "chunk_vectors"), "id")
     checked = vectors.validate_embeddings(chunks, dim)
     write_table(checked.filter(F.col("status") != "ok"), f"{out_dir}/quarantine")
     ok_ids = checked.filter(F.col("status") == "ok").select("id")
@@ -128,6 +129,13 @@ def build_vector_index_at(spark: SparkSession, data_dir: str, out_dir: str,
     return spark.read.parquet(f"{out_dir}/chunks").select("id", "list_id", "path", "chunk")
 
 
+def build_vector_index_at(spark: SparkSession, data_dir: str, out_dir: str,
+                          embedder: str = STORED_EMBEDDER, dim: int = EMBEDDING_DIM) -> DataFrame:
+    """The index of the stored chunk table, written to ``out_dir``."""
+    chunks = once_per_key(read_table(spark, data_dir, "chunk_vectors"), "id")
+    return write_index(spark, chunks, out_dir, embedder, dim)
+
+
 def build_vector_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and persist the searchable index; returns the indexed chunks."""
     return build_vector_index_at(spark, data_dir, new_run_dir(spark, "vector_index"))
@@ -175,3 +183,34 @@ def exact_search(spark: SparkSession, index: dict[str, DataFrame], queries: Data
     """Exact top-k over a loaded index's postings (unit vectors)."""
     corpus = index["postings"].select("id", F.col("embedding").alias("vec"))
     return similarity.knn(corpus, queries, k)
+
+
+def build_index_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole build from landing files: parse (text and HTML with the
+    offline parser; PDFs from the hosted parser's output), clean to
+    markdown, chunk, assign ids, embed with the offline embedder, then
+    validate, normalize, cluster and save the index. Each costly stage is
+    written once and read back by the next."""
+    from docweave.functions.embedder import EMBEDDER_NAME
+    from docweave.operators import chunking
+    from docweave.operators.parsing import parse_documents
+    from docweave.plans.landing import files_table
+    from docweave.sources import landing, parsed
+
+    out = new_run_dir(spark, "build_from_files")
+    checked = landing.with_checks(files_table(spark, data_dir))
+    current = landing.current_versions(checked, extra=["ext", "reason_rank"])
+    own = parse_documents(current.filter((F.col("reason_rank") == 0) & (F.col("ext") != "pdf")))
+    hosted = parsed.current_parses(read_table(spark, data_dir, "parsed_docs"))
+    usable_pdfs = current.filter((F.col("reason_rank") == 0) & (F.col("ext") == "pdf")).select("path")
+    write_table(own.unionByName(hosted.join(usable_pdfs, "path", "left_semi")), f"{out}/parsed")
+    write_table(parsed.clean_markdown(spark.read.parquet(f"{out}/parsed")), f"{out}/clean")
+    clean = spark.read.parquet(f"{out}/clean")
+    chunks = chunking.assign_chunk_ids(
+        chunking.drop_blank(chunking.chunk_documents(clean, "clean_markdown_text")))
+    write_table(chunks.select("id", "path", "chunk_index", "chunk"), f"{out}/chunks")
+    written = spark.read.parquet(f"{out}/chunks")
+    chunking.verify_unique_ids(written)
+    write_table(vectors.embed_chunks(written).join(written.select("id", "path", "chunk"), "id"),
+                f"{out}/embedded")
+    return write_index(spark, spark.read.parquet(f"{out}/embedded"), f"{out}/index", EMBEDDER_NAME)

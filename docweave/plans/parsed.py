@@ -77,3 +77,21 @@ d AS (SELECT path, string_agg(t, chr(10) || '== page ==' || chr(10) ORDER BY pag
 SELECT ok.path, coalesce(d.clean_markdown_text, '') AS clean_markdown_text
 FROM ok LEFT JOIN d USING (path)
 """
+
+
+def parse_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parse the current version of every visible landing file of a
+    supported type into pages and elements; failures keep an error. The
+    parse is written once as a table."""
+    from pyspark.sql import functions as F
+
+    from docweave.operators.parsing import parse_documents as parse
+    from docweave.plans.landing import files_table
+    from docweave.sources import landing
+
+    checked = landing.with_checks(files_table(spark, data_dir))
+    current = landing.current_versions(checked, extra=["reason_rank"])
+    candidates = current.filter(F.col("reason_rank").isin(0, 3, 4))
+    path = new_run_dir(spark, "parse_documents")
+    write_table(parse(candidates), path)
+    return spark.read.parquet(path)
