@@ -215,3 +215,14 @@ WITH n AS (SELECT query_id,
 SELECT normalized, count(*) AS n, min(query_id) AS first_query_id
 FROM n WHERE normalized <> '' GROUP BY normalized HAVING count(*) >= 2
 """
+
+
+def near_duplicate_chunks(spark: SparkSession, data_dir: str, threshold: float = 0.95) -> DataFrame:
+    """Chunks whose embedding nearly repeats a smaller-id chunk's."""
+    from docweave.functions.vectors import indexable
+    from docweave.operators.dedup import near_duplicates
+
+    chunks = stored_chunks(spark, data_dir)
+    vecs = chunks.filter(has_text("chunk") & indexable("embedding")).select(
+        "id", F.col("embedding").alias("vec"))
+    return near_duplicates(vecs, threshold)

@@ -40,3 +40,8 @@ def odd():
 @pytest.fixture(scope="session")
 def tiny():
     return os.path.join(data_root(), "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def sf01():
+    return os.path.join(data_root(), "sf0.1")
