@@ -90,12 +90,14 @@ def _match_fn(threshold: float, dim: int):
     return match
 
 
-def near_duplicates(vectors: DataFrame, threshold: float = 0.95, dim: int = EMBEDDING_DIM,
+def near_duplicates(vectors: DataFrame, work_dir: str, threshold: float = 0.95, dim: int = EMBEDDING_DIM,
                     block: int = BLOCK, lists_per_vector: int = LISTS_PER_VECTOR,
                     rounds: int = COARSE_ROUNDS) -> DataFrame:
     """(id, dup_of, score) for chunks with a smaller-id chunk at cosine >=
     ``threshold``. ``vectors`` are (id, vec) with distinct ids, well formed,
-    with non-zero norms. ``dup_of`` is the smallest matching id found."""
+    with non-zero norms. ``dup_of`` is the smallest matching id found. The
+    distinct vectors are written under ``work_dir`` once, since the coarse
+    clustering reads them several times."""
     spark = vectors.sparkSession
     keyed = vectors.withColumn("fp", fingerprint())
     reps = keyed.groupBy("fp").agg(F.min("id").alias("rep"))
@@ -103,7 +105,9 @@ def near_duplicates(vectors: DataFrame, threshold: float = 0.95, dim: int = EMBE
     sq = squared_norm("vec")
     exact = with_rep.filter(F.col("id") != F.col("rep")).select(
         "id", F.col("rep").alias("dup_of"), (sq / (F.sqrt(sq) * F.sqrt(sq))).alias("score"))
-    distinct = with_rep.filter(F.col("id") == F.col("rep")).select("id", "vec")
+    with_rep.filter(F.col("id") == F.col("rep")).select("id", "vec") \
+        .write.mode("overwrite").parquet(f"{work_dir}/distinct")
+    distinct = spark.read.parquet(f"{work_dir}/distinct")
     n = distinct.count()
     if n < 2:
         return exact.groupBy("id").agg(F.min(F.struct("dup_of", "score")).alias("m")) \

@@ -225,4 +225,4 @@ def near_duplicate_chunks(spark: SparkSession, data_dir: str, threshold: float =
     chunks = stored_chunks(spark, data_dir)
     vecs = chunks.filter(has_text("chunk") & indexable("embedding")).select(
         "id", F.col("embedding").alias("vec"))
-    return near_duplicates(vecs, threshold)
+    return near_duplicates(vecs, new_run_dir(spark, "near_duplicates"), threshold)

@@ -29,8 +29,12 @@ def index_vectors(chunks: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
 
 
 def train_from(spark: SparkSession, data_dir: str):
+    """Indexable vectors written once (k-means reads them every round), and
+    the trained centroids with their list sizes."""
     chunks = read_table(spark, data_dir, "chunk_vectors")
-    vecs = index_vectors(chunks)
+    path = new_run_dir(spark, "ivf_vectors")
+    write_table(index_vectors(chunks), path)
+    vecs = spark.read.parquet(path)
     n = vecs.count()
     nlist = vectors.nlist_for(n)
     centroids, sizes = ivf.train(vecs, nlist)
