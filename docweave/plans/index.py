@@ -88,12 +88,14 @@ def ivf_recall_at_k(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame
 def approx_knn(spark: SparkSession, data_dir: str, k: int = 10, probe_share: float = 0.25) -> DataFrame:
     """Approximate top-10 by IVF, probing a quarter of the lists; scores are
     exact cosines of the returned pairs."""
-    chunks, vecs, centroids, _ = train_from(spark, data_dir)
+    chunks, vecs, centroids, sizes = train_from(spark, data_dir)
     nprobe = max(1, int(np.ceil(len(centroids) * probe_share)))
     postings = ivf.assign(vecs, centroids)
     questions = read_table(spark, data_dir, "questions")
-    hits = ivf.search(retrieval.stored_queries(questions), ivf.centroids_frame(spark, centroids),
-                      postings, k, nprobe)
+    # only lists that hold vectors are worth probing
+    filled = ivf.centroids_frame(spark, centroids, sizes).filter(F.col("size") > 0)
+    hits = ivf.search(retrieval.stored_queries(questions), filled, postings, k,
+                      min(nprobe, int((sizes > 0).sum())))
     return hits.select("query_id", "rank", "id", "score")
 
 

@@ -95,3 +95,42 @@ def parse_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_run_dir(spark, "parse_documents")
     write_table(parse(candidates), path)
     return spark.read.parquet(path)
+
+
+def reparse_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PDF files the hosted parser has to (re)parse: for every usable current
+    PDF version, its latest parse and a status: 'not_parsed' (no parse),
+    'stale' (parsed version older than the file's), 'failed' (the current
+    version's parse has an error) or 'current'."""
+    from pyspark.sql import functions as F
+
+    from docweave.plans.landing import files_table
+    from docweave.sources import landing
+
+    current = landing.usable_current_files(files_table(spark, data_dir)).filter(F.col("ext") == "pdf")
+    parses = parsed.current_parses(read_table(spark, data_dir, "parsed_docs")).select(
+        "path", F.col("modification_time").alias("parsed_time"),
+        F.col("parsed_content.error").alias("error"))
+    status = (F.when(F.col("parsed_time").isNull(), F.lit("not_parsed"))
+              .when(F.col("parsed_time") < F.col("modification_time"), F.lit("stale"))
+              .when(F.col("error").isNotNull(), F.lit("failed"))
+              .otherwise(F.lit("current")))
+    return current.join(parses, "path", "left").select(
+        "path", "modification_time", "parsed_time", status.alias("status"))
+
+
+REPARSE_BACKLOG_SQL = """
+WITH raw AS (SELECT DISTINCT * FROM doc_files),
+f AS (SELECT *, regexp_extract(path, '([^/]*)$', 1) AS file_name FROM raw),
+cur AS (SELECT DISTINCT ON (path) * FROM f ORDER BY path, modification_time DESC, length DESC, content DESC),
+pdf AS (SELECT path, modification_time FROM cur
+        WHERE contains(file_name, '.') AND lower(regexp_extract(file_name, '([^.]*)$', 1)) = 'pdf'
+          AND NOT regexp_matches(path, '(^|/)[_.]') AND length > 0),
+p AS (SELECT DISTINCT ON (path) path, modification_time AS parsed_time, parsed_content.error AS error
+      FROM parsed_docs ORDER BY path, modification_time DESC, length DESC)
+SELECT pdf.path, pdf.modification_time, p.parsed_time,
+       CASE WHEN p.parsed_time IS NULL THEN 'not_parsed'
+            WHEN p.parsed_time < pdf.modification_time THEN 'stale'
+            WHEN p.error IS NOT NULL THEN 'failed' ELSE 'current' END AS status
+FROM pdf LEFT JOIN p USING (path)
+"""

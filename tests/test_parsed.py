@@ -8,6 +8,7 @@ CASES = [
     ("document_summary", jobs.DOCUMENT_SUMMARY_SQL),
     ("element_type_counts", jobs.ELEMENT_TYPE_COUNTS_SQL),
     ("clean_markdown", jobs.CLEAN_MARKDOWN_SQL),
+    ("reparse_backlog", jobs.REPARSE_BACKLOG_SQL),
 ]
 
 
