@@ -134,7 +134,13 @@ def llm_query(df: DataFrame, prompt_col: str, model=None, max_tokens: int = MAX_
         F.col("_gen.attempts").alias("attempts")).drop("_gen")
 
 
+def generation_udf(model=None, max_tokens: int = MAX_TOKENS, temperature: float = TEMPERATURE,
+                   retries: int = RETRIES):
+    """The generation UDF (prompt -> struct of response, error, attempts)."""
+    return _generation_udf(model or ExtractiveModel(), max_tokens, temperature, retries, 0.5)
+
+
 def generation_column(prompt: Column, model=None, max_tokens: int = MAX_TOKENS,
                       temperature: float = TEMPERATURE, retries: int = RETRIES) -> Column:
     """The generation UDF as a column (struct of response, error, attempts)."""
-    return _generation_udf(model or ExtractiveModel(), max_tokens, temperature, retries, 0.5)(prompt)
+    return generation_udf(model, max_tokens, temperature, retries)(prompt)
