@@ -38,6 +38,9 @@ DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 QUERY_BLOCK = 1024
 CORPUS_BLOCK = 4096
 RANK_DECIMALS = 12
+# Corpus partitions whose candidates one query gathers in one step; above it a
+# first reduction runs per (query, salt) so no group grows with the corpus.
+FAN_IN = 256
 
 CANDIDATE_SCHEMA = "query_id bigint, id bigint, score double, rank_score double"
 
@@ -177,9 +180,30 @@ def knn(corpus: DataFrame, queries: DataFrame, k: int, dim: int = EMBEDDING_DIM,
     (for vectors that are already unit length).
     """
     cands = _score(corpus, queries, dim, k, None, max_broadcast_bytes, cosine)
-    w = Window.partitionBy("query_id").orderBy(F.desc("rank_score"), F.asc("id"))
-    return (cands.repartition("query_id").dropDuplicates(["query_id", "id"])
-            .withColumn("rank", F.row_number().over(w))
+    return rank_candidates(cands, k, corpus.rdd.getNumPartitions())
+
+
+def rank_candidates(cands: DataFrame, k: int, n_partitions: int, fan_in: int | None = None) -> DataFrame:
+    """Top-k of the candidates per query: (query_id, rank, id, score).
+
+    Each corpus partition sends k candidates per query. When there are more
+    than ``fan_in`` partitions, candidates are first cut to k per (query,
+    salt), the salt being a hash of the id (so copies of a row meet), which
+    keeps every group bounded by about k * fan_in rows.
+    """
+    fan_in = fan_in or FAN_IN
+    order = [F.desc("rank_score"), F.asc("id")]
+    if n_partitions > fan_in:
+        salts = -(-n_partitions // fan_in)
+        salted = cands.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(salts)))
+        w1 = Window.partitionBy("query_id", "salt").orderBy(*order)
+        cands = (salted.dropDuplicates(["query_id", "id"])
+                 .withColumn("r1", F.row_number().over(w1)).filter(F.col("r1") <= k)
+                 .drop("salt", "r1"))
+    else:
+        cands = cands.repartition("query_id").dropDuplicates(["query_id", "id"])
+    w = Window.partitionBy("query_id").orderBy(*order)
+    return (cands.withColumn("rank", F.row_number().over(w))
             .filter(F.col("rank") <= k)
             .select("query_id", F.col("rank").cast("int").alias("rank"), "id", "score"))
 
