@@ -82,13 +82,17 @@ def _next_seq(produced: DataFrame) -> DataFrame:
 
 def run_agent(requests: DataFrame, chunks: DataFrame, work_dir: str, model=None,
               max_iter: int = MAX_ITER, system_prompt: str = agent_log.DEFAULT_SYSTEM_PROMPT,
-              limit_message: str = LIMIT_MESSAGE) -> DataFrame:
+              limit_message: str = LIMIT_MESSAGE, corpus: DataFrame | None = None) -> DataFrame:
     """Run the agent on every request; returns the produced items
     ``(request_id, seq, type, role, content, name, call_id, arguments, step)``
     with seq from 0 per request. A request whose input already ends with an
-    assistant message produces nothing."""
+    assistant message produces nothing. The search corpus is embedded once
+    per run (or passed in as ``corpus``), not once per round."""
     spark = requests.sparkSession
     model = model or ExtractiveModel()
+    if corpus is None:
+        write_table(tools.search_corpus(chunks), f"{work_dir}/corpus")
+        corpus = spark.read.parquet(f"{work_dir}/corpus")
     write_table(history_items(requests, system_prompt), f"{work_dir}/history")
     history = spark.read.parquet(f"{work_dir}/history")
     produced = spark.createDataFrame([], ITEM_SCHEMA + ", step int")
@@ -103,7 +107,7 @@ def run_agent(requests: DataFrame, chunks: DataFrame, work_dir: str, model=None,
         calls = produced.join(tool_ids, "request_id", "left_semi")
         pending = agent_log.pending_tool_calls(calls.withColumn("item_id", F.xxhash64(
             "request_id", "seq")))
-        outputs = tools.run_search_calls(pending, chunks)
+        outputs = tools.run_search_calls(pending, chunks, corpus=corpus)
         call_seq = pending.select("request_id", "call_id", F.col("seq").alias("call_seq"))
         order = Window.partitionBy("request_id").orderBy("call_seq", "call_id")
         tool_items = (outputs.join(call_seq, ["request_id", "call_id"], "left")
