@@ -2,15 +2,13 @@
 
 from __future__ import annotations
 
-import json
-
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from docweave.functions.text import has_text
 from docweave.functions.vectors import EMBEDDING_DIM, indexable
-from docweave.operators import ivf, retrieval, similarity, vectors
+from docweave.operators import ivf, retrieval, vectors
 from docweave.session import new_run_dir
 from docweave.sources.tables import once_per_key, read_table, write_table
 
@@ -180,17 +178,6 @@ def load_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return index["chunks"].select("id", "list_id", "path", "chunk")
 
 
-def manifest_json(spark: SparkSession, index_dir: str) -> str:
-    row = spark.read.parquet(f"{index_dir}/manifest").first()
-    return json.dumps(row.asDict())
-
-
-def exact_search(spark: SparkSession, index: dict[str, DataFrame], queries: DataFrame, k: int) -> DataFrame:
-    """Exact top-k over a loaded index's postings (unit vectors)."""
-    corpus = index["postings"].select("id", F.col("embedding").alias("vec"))
-    return similarity.knn(corpus, queries, k)
-
-
 def build_index_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole build from landing files: parse (text and HTML with the
     offline parser; PDFs from the hosted parser's output), clean to

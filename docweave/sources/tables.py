@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -39,12 +38,3 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite",
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
     """Read a Parquet table whose files may have different, compatible schemas."""
     return spark.read.option("mergeSchema", "true").parquet(path)
-
-
-def empty_like(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """An empty frame with the schema of ``df``."""
-    return spark.createDataFrame([], df.schema)
-
-
-def lit_null(dtype: str):
-    return F.lit(None).cast(dtype)
