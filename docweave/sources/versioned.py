@@ -8,6 +8,11 @@ version that touched it and keeps that version's rows; a key touched with no
 rows is deleted. Rows of untouched keys are never rewritten, a failed commit
 is invisible (no marker), and re-running a commit with the same version
 number overwrites the same folders, so replays are idempotent.
+
+``compact`` writes the current rows of every key as one new version and marks
+it as the base: readers then skip every older version, so reading stays one
+pass over the snapshot plus the versions committed after it. Older folders
+are left in place for the operator to archive.
 """
 
 from __future__ import annotations
@@ -41,10 +46,20 @@ class VersionedTable:
         spark.createDataFrame([(version,)], "version bigint").coalesce(1) \
             .write.mode("overwrite").parquet(f"{self.path}/_commits/{v}")
 
+    def _base(self, spark: SparkSession, committed: list[int]) -> int:
+        try:
+            rows = spark.read.parquet(f"{self.path}/_base").select("v").distinct().collect()
+        except Exception:
+            return -1
+        bases = [int(r.v) for r in rows if int(r.v) in committed]
+        return max(bases) if bases else -1
+
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The current rows: for each key, those of its newest committed
         version (only versions below ``before`` when it is given)."""
         committed = [v for v in self._commits(spark) if before is None or v < before]
+        base = self._base(spark, committed)
+        committed = [v for v in committed if v >= base]
         if not committed:
             return spark.createDataFrame([], self.schema)
         keys = (spark.read.parquet(f"{self.path}/keys").filter(F.col("v").isin(committed))
@@ -58,6 +73,19 @@ class VersionedTable:
         """Current rows of the given keys only."""
         return self.read(spark, before).join(keys.select(*self.keys).distinct(), self.keys, "left_semi")
 
+    def compact(self, spark: SparkSession, version: int | None = None) -> int:
+        """Write the current rows as a snapshot version and make it the base."""
+        version = self.next_version(spark) if version is None else version
+        current = self.read(spark, before=version)
+        v = f"v={version:012d}"
+        current.write.mode("overwrite").parquet(f"{self.path}/data/{v}")
+        current.select(*self.keys).distinct().write.mode("overwrite").parquet(f"{self.path}/keys/{v}")
+        spark.createDataFrame([(version,)], "version bigint").coalesce(1) \
+            .write.mode("overwrite").parquet(f"{self.path}/_base/{v}")
+        spark.createDataFrame([(version,)], "version bigint").coalesce(1) \
+            .write.mode("overwrite").parquet(f"{self.path}/_commits/{v}")
+        return version
+
     def next_version(self, spark: SparkSession) -> int:
         committed = self._commits(spark)
         return (committed[-1] + 1) if committed else 0

@@ -38,7 +38,7 @@ def split_table(data_dir, name, parts, order_by=None, descending=False, repeat_l
 
 def test_file_ingest_stream_equals_batch(spark, odd):
     src = split_table(odd, "doc_files", 4, order_by="modification_time", descending=True)
-    job = FileIngest(tempfile.mkdtemp(prefix="ingest-"))
+    job = FileIngest(tempfile.mkdtemp(prefix="ingest-"), compact_every=2)
     job.run(landing_stream(spark, src, files_per_batch=1))
     con = duck(odd)
     assert_same(job.files_table(spark), con, landing_jobs.INGEST_LANDING_FILES_SQL)
@@ -48,6 +48,7 @@ def test_file_ingest_stream_equals_batch(spark, odd):
     batch = spark.read.schema(landing_stream(spark, src).schema).parquet(os.path.join(src, "part-001.parquet"))
     job.process(batch, 1)
     assert spark_rows(job.files_table(spark)) == before
+    assert_same(job.quarantine_table(spark), con, landing_jobs.QUARANTINE_BAD_FILES_SQL)
 
 
 def test_file_ingest_restart(spark, odd):
@@ -68,7 +69,7 @@ def test_file_ingest_restart(spark, odd):
 def test_index_sync_equals_batch(spark, odd):
     from docweave.functions.embedder import embed_python
     src = split_table(odd, "doc_files", 3, order_by="modification_time", descending=True)
-    job = IndexSync(tempfile.mkdtemp(prefix="sync-"))
+    job = IndexSync(tempfile.mkdtemp(prefix="sync-"), compact_every=2)
     job.run(landing_stream(spark, src, files_per_batch=1))
     index = job.index_table(spark).collect()
     want = spark_rows(chunk_jobs.chunk_documents(spark, odd))
