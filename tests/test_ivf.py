@@ -126,3 +126,16 @@ def test_index_reloads_and_refuses_other_embedder(spark, odd):
         jobs.load_index(spark, out + "/ix", dim=768)
     with pytest.raises(jobs.IndexMismatchError):
         jobs.load_index(spark, out + "/missing")
+
+
+def test_centroid_waves_equal_single_broadcast(spark, sf001, monkeypatch):
+    chunks = read_table(spark, sf001, "chunk_vectors")
+    vecs = jobs.index_vectors(chunks)
+    nlist = nlist_for(vecs.count())
+    c1, s1 = ivf.train(vecs, nlist, rounds=3)
+    p1 = {r.id: r.list_id for r in ivf.assign(vecs, c1).collect()}
+    monkeypatch.setattr(ivf, "MAX_CENTROID_BYTES", 3 * 1024 * 8)   # three centroids per wave
+    c2, s2 = ivf.train(vecs, nlist, rounds=3)
+    p2 = {r.id: r.list_id for r in ivf.assign(vecs, c2).collect()}
+    assert np.allclose(c1, c2, atol=1e-9) and (s1 == s2).all()
+    assert p1 == p2
