@@ -100,41 +100,24 @@ def run_agent(requests: DataFrame, chunks: DataFrame, work_dir: str, model=None,
     for step in range(max_iter):
         last = _last_items(history, produced)
         open_ = last.filter(~_is_answer(F.col("type"), F.col("role")))
-        tool_ids = open_.filter(F.col("type") == "function_call").select("request_id")
-        model_ids = open_.filter(F.col("type") != "function_call").select("request_id")
+        is_tool = F.coalesce(F.col("type") == "function_call", F.lit(False))
+        # one small action: how many conversations wait for tools, how many for the model
+        counts = {bool(r[0]): r[1] for r in open_.groupBy(is_tool).count().collect()}
+        if not counts:
+            break
+        tool_ids = open_.filter(is_tool).select("request_id")
+        model_ids = open_.filter(~is_tool).select("request_id")
         bases = _next_seq(produced)
-        # tool steps: every pending call of those conversations, one search join
-        calls = produced.join(tool_ids, "request_id", "left_semi")
-        pending = agent_log.pending_tool_calls(calls.withColumn("item_id", F.xxhash64(
-            "request_id", "seq")))
-        outputs = tools.run_search_calls(pending, chunks, corpus=corpus)
-        call_seq = pending.select("request_id", "call_id", F.col("seq").alias("call_seq"))
-        order = Window.partitionBy("request_id").orderBy("call_seq", "call_id")
-        tool_items = (outputs.join(call_seq, ["request_id", "call_id"], "left")
-                      .join(bases, "request_id", "left")
-                      .withColumn("seq", (F.coalesce("base", F.lit(0)) + F.row_number().over(order) - 1)
-                                  .cast("int"))
-                      .select("request_id", "seq", F.lit("function_call_output").alias("type"),
-                              _null().alias("role"), F.col("output").alias("content"), _null().alias("name"),
-                              "call_id", _null().alias("arguments")))
-        # model steps: whole conversations, each bounded by the step limit
-        convo = (history.withColumn("part", F.lit(0))
-                 .unionByName(produced.select(*ITEM_COLUMNS).withColumn("part", F.lit(1)))
-                 .join(model_ids, "request_id", "left_semi")
-                 .groupBy("request_id")
-                 .agg(F.array_sort(F.collect_list(F.struct("part", *ITEM_COLUMNS[1:]))).alias("items"))
-                 .join(bases, "request_id", "left")
-                 .select("request_id", F.coalesce("base", F.lit(0)).alias("base"),
-                         F.transform("items", lambda m: F.struct(
-                             m["type"].alias("type"), m["role"].alias("role"), m["content"].alias("content"),
-                             m["name"].alias("name"), m["call_id"].alias("call_id"),
-                             m["arguments"].alias("arguments"))).alias("items")))
-        model_items = convo.mapInPandas(step_fn, ITEM_SCHEMA)
-        new = tool_items.unionByName(model_items).withColumn("step", F.lit(step))
-        write_table(new, f"{work_dir}/round={step}")
+        parts = []
+        if counts.get(True):
+            parts.append(_tool_step(produced, tool_ids, bases, chunks, corpus))
+        if counts.get(False):
+            parts.append(_model_step(history, produced, model_ids, bases, step_fn))
+        new = parts[0]
+        for p in parts[1:]:
+            new = new.unionByName(p)
+        write_table(new.withColumn("step", F.lit(step)), f"{work_dir}/round={step}")
         written = spark.read.parquet(f"{work_dir}/round={step}").select(*ITEM_COLUMNS, "step")
-        if written.limit(1).count() == 0:
-            break
         produced = produced.unionByName(written)
     last = _last_items(history, produced)
     unfinished = last.filter(~_is_answer(F.col("type"), F.col("role"))).select("request_id")
@@ -145,3 +128,37 @@ def run_agent(requests: DataFrame, chunks: DataFrame, work_dir: str, model=None,
                      _null().alias("arguments"), F.lit(max_iter).alias("step")))
     write_table(limit, f"{work_dir}/round=limit")
     return produced.unionByName(spark.read.parquet(f"{work_dir}/round=limit").select(*ITEM_COLUMNS, "step"))
+
+
+def _tool_step(produced: DataFrame, tool_ids: DataFrame, bases: DataFrame, chunks: DataFrame,
+               corpus: DataFrame) -> DataFrame:
+    """Output items of every pending call of the given conversations."""
+    calls = produced.join(tool_ids, "request_id", "left_semi")
+    pending = agent_log.pending_tool_calls(calls.withColumn("item_id", F.xxhash64("request_id", "seq")))
+    outputs = tools.run_search_calls(pending, chunks, corpus=corpus)
+    call_seq = pending.select("request_id", "call_id", F.col("seq").alias("call_seq"))
+    order = Window.partitionBy("request_id").orderBy("call_seq", "call_id")
+    return (outputs.join(call_seq, ["request_id", "call_id"], "left")
+            .join(bases, "request_id", "left")
+            .withColumn("seq", (F.coalesce("base", F.lit(0)) + F.row_number().over(order) - 1).cast("int"))
+            .select("request_id", "seq", F.lit("function_call_output").alias("type"),
+                    _null().alias("role"), F.col("output").alias("content"), _null().alias("name"),
+                    "call_id", _null().alias("arguments")))
+
+
+def _model_step(history: DataFrame, produced: DataFrame, model_ids: DataFrame, bases: DataFrame,
+                step_fn) -> DataFrame:
+    """New items of one model step for each given conversation (whole
+    conversation in, bounded by the step limit)."""
+    convo = (history.withColumn("part", F.lit(0))
+             .unionByName(produced.select(*ITEM_COLUMNS).withColumn("part", F.lit(1)))
+             .join(model_ids, "request_id", "left_semi")
+             .groupBy("request_id")
+             .agg(F.array_sort(F.collect_list(F.struct("part", *ITEM_COLUMNS[1:]))).alias("items"))
+             .join(bases, "request_id", "left")
+             .select("request_id", F.coalesce("base", F.lit(0)).alias("base"),
+                     F.transform("items", lambda m: F.struct(
+                         m["type"].alias("type"), m["role"].alias("role"), m["content"].alias("content"),
+                         m["name"].alias("name"), m["call_id"].alias("call_id"),
+                         m["arguments"].alias("arguments"))).alias("items")))
+    return convo.mapInPandas(step_fn, ITEM_SCHEMA)
