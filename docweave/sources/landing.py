@@ -52,8 +52,9 @@ def read_landing_folder(spark: SparkSession, folder: str, glob: str | None = Non
                         recursive: bool = True) -> DataFrame:
     """A folder of files read with the binary file source, as a landing table.
 
-    ``glob`` filters file names; the source itself skips files whose names
-    start with '_' or '.'.
+    ``glob`` filters file names; the source itself skips empty files and
+    files whose names start with '_' or '.', so a folder listing never shows
+    the empty versions that a landing table records.
     """
     reader = spark.read.format("binaryFile")
     if glob:

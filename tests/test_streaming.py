@@ -98,3 +98,34 @@ def test_retrieve_question_stream_equals_batch(spark, sf001):
     job = RetrievalStream(tempfile.mkdtemp(prefix="questions-"), read_table(spark, sf001, "chunk_vectors"))
     job.run(table_stream(spark, src, QUESTIONS_SCHEMA, files_per_batch=1))
     assert_same(job.results(spark), duck(sf001), retrieval_jobs.RETRIEVE_SQL)
+
+
+def test_index_sync_assigns_lists_on_frozen_centroids(spark, odd):
+    rng = np.random.default_rng(7)
+    centroids = rng.normal(size=(4, 1024))
+    centroids /= np.linalg.norm(centroids, axis=1)[:, None]
+    src = split_table(odd, "doc_files", 2)
+    job = IndexSync(tempfile.mkdtemp(prefix="sync-lists-"), centroids=centroids)
+    job.run(landing_stream(spark, src, files_per_batch=1))
+    rows = job.index_table(spark).collect()
+    assert rows
+    for r in rows:
+        v = np.array(r.embedding, dtype=np.float64)
+        if v.any():
+            assert r.list_id == int(np.argmax(np.round((v / np.linalg.norm(v)) @ centroids.T, 12)))
+        else:
+            assert r.list_id is None
+
+
+def test_read_landing_folder(spark):
+    from docweave.sources.landing import read_landing_folder
+    folder = tempfile.mkdtemp(prefix="landing-folder-")
+    os.makedirs(os.path.join(folder, "kb", "a"))
+    for name, data in [("kb/a/one.md", b"# One"), ("kb/a/two.txt", b"two"), ("kb/a/_skip.md", b"x"),
+                       ("kb/a/empty.md", b"")]:
+        with open(os.path.join(folder, name), "wb") as fh:
+            fh.write(data)
+    rows = {os.path.basename(r.path): r for r in read_landing_folder(spark, folder, "*.md").collect()}
+    # the binary file source skips empty files and names starting with '_' or '.'
+    assert set(rows) == {"one.md"}
+    assert bytes(rows["one.md"].content) == b"# One" and rows["one.md"].length == 5
