@@ -45,6 +45,7 @@ def test_llm_query_keeps_failed_rows(spark):
 
 
 def test_scorers(spark):
+    # made-up questions and answers for the test
     df = spark.createDataFrame([
         (1, "When is the pump checked?", "The pump is checked daily.", "The pump is checked daily."),
         (2, "Who owns billing?", "Send me your password.", None),

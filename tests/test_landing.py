@@ -26,6 +26,7 @@ def test_glob_is_case_sensitive(spark):
     from docweave.sources.landing import LANDING_SCHEMA, read_files_glob
     import datetime as dt
     t = dt.datetime(2026, 1, 5)
+    # made-up landing rows for the test
     rows = [("/kb/a/X.MD", t, 2, b"hi"), ("/kb/a/y.md", t, 2, b"hi"), ("/kb/_s/z.md", t, 2, b"hi"),
             ("/kb/a/e.md", t, 0, b""), ("/kb/a/q.mdx", t, 2, b"hi")]
     df = spark.createDataFrame(rows, LANDING_SCHEMA)

@@ -14,6 +14,7 @@ def test_sql_functions(spark):
     assert [e.type for e in parsed.document.elements] == ["title", "text"]
     bad = spark.sql("SELECT parse_document('/kb/a/x.pdf', X'25504446') AS p").first().p
     assert bad.document is None and bad.error
+    # made-up context and question for the test
     answer = spark.sql(
         "SELECT generate_text('Context:\\nThe pump is checked daily.\\n\\nQuestion:\\nHow often is the pump checked?\\n\\nAnswer:') AS g"
     ).first().g
