@@ -105,3 +105,18 @@ def unit_float(vec) -> Column:
     """The vector divided by its L2 norm (double), stored as float; any
     length; a zero vector stays zero."""
     return _unit_float_udf()(col_of(vec))
+
+
+def cosine_score(a, b) -> Column:
+    """Cosine of two vector columns in double, 0 when either norm is 0.
+
+    A built-in expression (interpreted per element), handy in filters and
+    small checks; bulk scoring uses the Arrow matrix path of the similarity
+    operators instead. Vectors of different lengths give NULL.
+    """
+    a, b = col_of(a), col_of(b)
+    dot = F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),
+                      F.lit(0.0).cast("double"), lambda acc, x: acc + x)
+    norms = l2_norm(a) * l2_norm(b)
+    return F.when(F.size(a) != F.size(b), F.lit(None).cast("double")) \
+        .when(norms == 0, F.lit(0.0)).otherwise(dot / norms)

@@ -119,3 +119,10 @@ def register_sql_functions(spark: SparkSession) -> None:
     """Make the document splitter callable from SQL as ``split_document``."""
     udtf = F.udtf(SplitDocument, returnType="chunk_index int, chunk string")
     spark.udtf.register("split_document", udtf)
+
+
+def project_chunks(df: DataFrame, id_col: str, text_col: str, path_col: str | None = None) -> DataFrame:
+    """Any table onto the chunk layout (id, path, chunk): select and rename,
+    so that retrieval operators accept it."""
+    path = F.col(path_col) if path_col else F.lit(None).cast("string")
+    return df.select(F.col(id_col).alias("id"), path.alias("path"), F.col(text_col).alias("chunk"))

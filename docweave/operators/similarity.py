@@ -223,3 +223,13 @@ def attach_chunks(hits: DataFrame, chunks: DataFrame, cols=("path", "chunk")) ->
     """
     joined = hits.join(chunks.select("id", *cols), "id", "inner")
     return joined.dropDuplicates(["query_id", "rank"])
+
+
+def top_k(scored: DataFrame, k: int, group: str = "query_id", score: str = "score",
+          tie: str = "id") -> DataFrame:
+    """The k best rows per group by score descending, then ``tie`` ascending,
+    numbered from 1 in ``rank``. Spark applies a partial WindowGroupLimit
+    before the shuffle, so at most k rows per group leave each task."""
+    w = Window.partitionBy(group).orderBy(F.desc(score), F.asc(tie))
+    return (scored.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+            .withColumn("rank", F.col("rank").cast("int")))
