@@ -80,22 +80,38 @@ def default_tool_registry() -> tools.ToolRegistry:
             .add(tools.FunctionTool("kb__preview", ("text",))))
 
 
-def register_catalog_functions(spark: SparkSession) -> None:
-    """Register the SQL functions behind the default tools."""
-    spark.sql("CREATE DATABASE IF NOT EXISTS kb")
-    spark.sql("CREATE OR REPLACE FUNCTION kb.file_name(path STRING) RETURNS STRING "
-              "RETURN substring_index(path, '/', -1)")
-    spark.sql("CREATE OR REPLACE FUNCTION kb.preview(text STRING) RETURNS STRING "
-              "RETURN concat(substring(text, 1, 150), '...')")
+_TOOL_BODIES = {
+    "file_name": ("path STRING", "substring_index(path, '/', -1)"),
+    "preview": ("text STRING", "concat(substring(text, 1, 150), '...')"),
+}
+
+
+def register_catalog_functions(spark: SparkSession) -> bool:
+    """Register the SQL functions behind the default tools in schema ``kb``.
+
+    Returns False when the catalog cannot create the schema (for example a
+    read-only warehouse); the functions are then registered as temporary
+    functions ``kb_<name>`` of the session instead.
+    """
+    try:
+        spark.sql("CREATE DATABASE IF NOT EXISTS kb")
+        for name, (params, body) in _TOOL_BODIES.items():
+            spark.sql(f"CREATE OR REPLACE FUNCTION kb.{name}({params}) RETURNS STRING RETURN {body}")
+        return True
+    except Exception:
+        for name, (params, body) in _TOOL_BODIES.items():
+            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION kb_{name}({params}) RETURNS STRING RETURN {body}")
+        return False
 
 
 def catalog_function_tools(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run every logged call to a tool other than the search tool as a
     catalog function call, returning errors as text."""
-    register_catalog_functions(spark)
+    in_catalog = register_catalog_functions(spark)
     registry = tools.ToolRegistry()
     for tool in default_tool_registry().tools.values():
-        registry.add(tools.FunctionTool(tool.name, tool.params, tool.returns))
+        sql_name = None if in_catalog else tool.function.replace(".", "_")
+        registry.add(tools.FunctionTool(tool.name, tool.params, tool.returns, sql_name))
     calls = (read_table(spark, data_dir, "agent_items")
              .filter((F.col("type") == "function_call")
                      & ~F.coalesce(F.col("name") == agent_log.SEARCH_TOOL, F.lit(False)))
