@@ -17,7 +17,10 @@ def _chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status of every stored embedding; unusable ones are written to a
     quarantine table before indexing."""
-    checked = vectors.validate_embeddings(_chunks(spark, data_dir))
+    # copies of a row (equal id) are identical, so the small status rows are
+    # de-duplicated instead of the rows carrying the vectors
+    raw = read_table(spark, data_dir, "chunk_vectors")
+    checked = once_per_key(vectors.validate_embeddings(raw), "id")
     out = new_run_dir(spark, "validate_embeddings")
     write_table(checked, f"{out}/checked")
     checked = spark.read.parquet(f"{out}/checked")
@@ -46,7 +49,7 @@ def embed_queries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def index_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row summary of corpus and index sizes."""
-    return vectors.index_stats(_chunks(spark, data_dir))
+    return vectors.index_stats(read_table(spark, data_dir, "chunk_vectors"))
 
 
 def eval_retrieval(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
