@@ -16,8 +16,15 @@ def test_top_k_plan_scores_in_arrow_and_limits_per_query(spark, sf001):
 
 
 def test_folder_filter_reaches_the_scan(spark, sf001):
-    plan = plan_of(retrieval_jobs.filtered_search(spark, sf001))
+    from pyspark.sql import functions as F
+
+    from docweave.operators import retrieval
+    from docweave.sources.tables import read_table
+    chunks = read_table(spark, sf001, "chunk_vectors")
+    folder = chunks.filter(F.col("path").startswith(retrieval_jobs.FOLDER_PREFIX))
+    plan = plan_of(retrieval.stored_corpus(folder))
     assert "StringStartsWith(path,/mnt/landing/kb/policies/)" in plan
+    assert "ReadSchema: struct<id:bigint,path:string,chunk:string,embedding:array<double>>" in plan
 
 
 def test_per_key_choices_aggregate_before_the_shuffle(spark, sf001):
