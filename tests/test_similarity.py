@@ -65,3 +65,23 @@ def test_range_join_has_no_cap(spark):
             if n > 0 and np.dot(vec[i], v) / n >= 0.2:
                 want.add((qid, i))
     assert got == want
+
+
+def test_results_do_not_depend_on_partitioning(spark):
+    import numpy as np
+
+    from docweave.operators import ivf
+
+    corpus, queries, c, qd = frames(spark, n=400)
+    base = sorted(map(tuple, similarity.knn(c, qd, 4, dim=8).collect()))
+    for parts in (1, 5):
+        again = sorted(map(tuple, similarity.knn(c.repartition(parts), qd.repartition(parts), 4, dim=8).collect()))
+        assert again == base
+    vecs = c.filter("id != 1000").dropDuplicates(["id"])
+    centroids, _ = ivf.train(vecs, 6, rounds=3, dim=8)
+    postings = ivf.assign(vecs, centroids, 8)
+    frame = ivf.centroids_frame(spark, centroids)
+    one = sorted(map(tuple, ivf.search(qd, frame, postings, 4, 2, dim=8).collect()))
+    two = sorted(map(tuple, ivf.search(qd, frame, postings.repartition(7), 4, 2, dim=8).collect()))
+    assert one == two
+    assert np.isfinite(centroids).all()
