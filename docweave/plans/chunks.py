@@ -226,3 +226,44 @@ def near_duplicate_chunks(spark: SparkSession, data_dir: str, threshold: float =
     vecs = chunks.filter(has_text("chunk") & indexable("embedding")).select(
         "id", F.col("embedding").alias("vec"))
     return near_duplicates(vecs, new_run_dir(spark, "near_duplicates"), threshold)
+
+
+def orphaned_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paths of the stored chunk table whose source file is gone from the
+    landing files ('missing_file') or whose current version cannot be
+    ingested ('unusable_file'), with how many chunks they still hold; these
+    chunks should leave the index."""
+    from docweave.plans.landing import files_table
+
+    counts = stored_chunks(spark, data_dir).groupBy("path").agg(F.count(F.lit(1)).alias("n_chunks"))
+    checked = landing.with_checks(files_table(spark, data_dir))
+    status = (checked.groupBy("path")
+              .agg(F.max(F.struct("modification_time", "length", "content", "reason_rank")).alias("c"))
+              .select("path", F.col("c.reason_rank").alias("reason_rank")))
+    reason = (F.when(F.col("reason_rank").isNull(), F.lit("missing_file"))
+              .when(F.col("reason_rank") > 0, F.lit("unusable_file")))
+    return (counts.join(status, "path", "left")
+            .select("path", "n_chunks", reason.alias("reason"))
+            .filter(F.col("reason").isNotNull()))
+
+
+ORPHANED_CHUNKS_SQL = """
+WITH c AS (SELECT DISTINCT ON (id) id, path FROM chunk_vectors),
+n AS (SELECT path, count(*) AS n_chunks FROM c GROUP BY path),
+raw AS (SELECT DISTINCT * FROM doc_files),
+f AS (SELECT *, regexp_extract(path, '([^/]*)$', 1) AS file_name FROM raw),
+k AS (SELECT *,
+        CASE WHEN regexp_matches(path, '(^|/)[_.]') THEN 1
+             WHEN (CASE WHEN contains(file_name, '.') THEN lower(regexp_extract(file_name, '([^.]*)$', 1)) ELSE '' END)
+                  NOT IN ('md', 'markdown', 'txt', 'html', 'pdf') THEN 2
+             WHEN length = 0 THEN 3
+             WHEN lower(regexp_extract(file_name, '([^.]*)$', 1)) <> 'pdf' AND try(decode(content)) IS NULL THEN 4
+             ELSE 0 END AS reason_rank
+      FROM f),
+cur AS (SELECT DISTINCT ON (path) path, reason_rank FROM k
+        ORDER BY path, modification_time DESC, length DESC, content DESC)
+SELECT n.path, n.n_chunks,
+       CASE WHEN cur.path IS NULL THEN 'missing_file' ELSE 'unusable_file' END AS reason
+FROM n LEFT JOIN cur USING (path)
+WHERE cur.path IS NULL OR cur.reason_rank > 0
+"""
