@@ -117,3 +117,27 @@ def catalog_function_tools(spark: SparkSession, data_dir: str) -> DataFrame:
                      & ~F.coalesce(F.col("name") == agent_log.SEARCH_TOOL, F.lit(False)))
              .dropDuplicates(["item_id"]))
     return tools.run_function_calls(calls, registry)
+
+
+def summarize_answers_by_session(answers: DataFrame, questions: DataFrame,
+                                 refusal: str = retrieval.REFUSAL) -> DataFrame:
+    """Per session (nulls one group): questions answered, refusals, failed
+    generations, and the share of grounded answers."""
+    kind = (F.when(F.col("error").isNotNull() | F.col("answer").isNull(), F.lit("failed"))
+            .when(F.trim(F.col("answer")) == refusal, F.lit("refusal"))
+            .otherwise(F.lit("grounded")))
+    rows = answers.select("query_id", kind.alias("kind")).join(
+        questions.select("query_id", "session_id"), "query_id")
+    return (rows.groupBy("session_id")
+            .agg(F.count(F.lit(1)).alias("n_answers"),
+                 F.count_if(F.col("kind") == "grounded").alias("n_grounded"),
+                 F.count_if(F.col("kind") == "refusal").alias("n_refusals"),
+                 F.count_if(F.col("kind") == "failed").alias("n_failed"))
+            .withColumn("grounded_share", F.col("n_grounded") / F.col("n_answers")))
+
+
+def answer_quality_by_session(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
+    """Per session, how many generated answers are grounded, refusals or
+    failures, to find sessions the corpus does not serve."""
+    answers = answer_questions(spark, data_dir, model)
+    return summarize_answers_by_session(answers, read_table(spark, data_dir, "questions"))

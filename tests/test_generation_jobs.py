@@ -130,3 +130,22 @@ def test_answer_request_stream_equals_batch(spark, odd):
                       model=offline_agent_model())
     assert streamed == spark_rows(batch.drop("step", "call_id"))
     assert os.path.isdir(src)
+
+
+def test_answer_quality_by_session(spark):
+    from docweave.operators.retrieval import REFUSAL
+    # made-up answers and sessions for the test
+    answers = spark.createDataFrame([(1, "The pump is checked daily.", None), (2, REFUSAL, None),
+                                     (3, None, "RuntimeError: rate limited"), (4, "Yes.", None)],
+                                    "query_id bigint, answer string, error string")
+    questions = spark.createDataFrame([(1, "s1"), (2, "s1"), (3, "s1"), (4, None)],
+                                      "query_id bigint, session_id string")
+    got = {r.session_id: tuple(r)[1:] for r in jobs.summarize_answers_by_session(answers, questions).collect()}
+    assert got == {"s1": (3, 1, 1, 1, 1 / 3), None: (1, 1, 0, 0, 1.0)}
+
+
+def test_answer_quality_job_counts_every_question(spark, sf001):
+    rows = jobs.answer_quality_by_session(spark, sf001).collect()
+    from docweave.sources.tables import read_table
+    n = read_table(spark, sf001, "questions").filter("question IS NOT NULL").count()
+    assert sum(r.n_answers for r in rows) == n
