@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.llm import decontamination
+from docweave.llm import decontamination, line_dedup, near_dedup, packing, warc
+from docweave.session import new_run_dir
 from docweave.sources.tables import read_table
 
 
@@ -16,3 +17,35 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
                                           read_table(spark, data_dir, "benchmark"))
     return found.select("doc_id", "n_words", "n_hit", "n_items",
                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages as web archives, read every record back, and report
+    what each one holds: payload size, digest, and what a revisit refers to."""
+    path = new_run_dir(spark, "web_archives")
+    index = warc.write_archives(read_table(spark, data_dir, "pages"), path)
+    stored = F.col("record_type") == "response"
+    return warc.read_records(spark, path, index).select(
+        "page_id",
+        F.when(stored, F.octet_length("payload").cast("long")).otherwise(F.col("payload_length")).alias("payload_bytes"),
+        F.when(stored, F.sha2("payload", 256)).otherwise(F.col("payload_digest")).alias("payload_digest"),
+        "record_type", "refers_to")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into training sequences of 2048 tokens."""
+    pieces = packing.tokenize(read_table(spark, data_dir, "documents"))
+    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
+        "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the passages that repeat earlier ones."""
+    return line_dedup.remove_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group all documents whose sets of three-word shingles are at least 85% alike."""
+    groups = near_dedup.duplicate_groups(read_table(spark, data_dir, "documents"), width=3, percent=85)
+    return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id",
+                         F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
