@@ -25,7 +25,7 @@ from docweave.llm.common import staged
 
 CAPACITY = 2048
 #: Groups of large lengths; the plan's size and the linear program grow with it.
-GROUPS = 48
+GROUPS = 160
 #: Pieces of at most this share of a sequence count as small.
 SMALL = 1 / 8
 #: Words kept in a worker's table of known words before it starts anew.
@@ -100,25 +100,21 @@ def tokenize(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "
 def best_combination(sizes: np.ndarray, values: np.ndarray, capacity: int) -> np.ndarray:
     """How many of each size to put into one sequence for the largest sum of values."""
     best, choice = np.zeros(capacity + 1), np.full(capacity + 1, -1)
-    for room in range(1, capacity + 1):
-        fits = np.flatnonzero(sizes <= room)
-        best[room] = best[room - 1]
-        if len(fits):
-            gain = best[room - sizes[fits]] + values[fits]
-            k = int(np.argmax(gain))
-            if gain[k] > best[room] + 1e-12:
-                best[room], choice[room] = gain[k], fits[k]
+    for k, (size, value) in enumerate(zip(sizes, values)):
+        for _ in range(capacity // size):  # each pass allows one more of this size
+            better = best[:-size] + value > best[size:] + 1e-12
+            if not better.any():
+                break
+            best[size:] = np.where(better, best[:-size] + value, best[size:])
+            choice[size:][better] = k
     counts, room = np.zeros(len(sizes)), capacity
-    while room > 0:
-        if choice[room] < 0:
-            room -= 1
-        else:
-            counts[choice[room]] += 1
-            room -= sizes[choice[room]]
+    while room > 0 and choice[room] >= 0:
+        counts[choice[room]] += 1
+        room -= sizes[choice[room]]
     return counts
 
 
-def combinations(sizes: np.ndarray, demand: np.ndarray, capacity: int, rounds: int = 400) -> list[tuple[np.ndarray, int]]:
+def combinations(sizes: np.ndarray, demand: np.ndarray, capacity: int, rounds: int = 2000) -> list[tuple[np.ndarray, int]]:
     """Combinations of sizes and how often to use each, by column generation."""
     basis = np.diag(np.maximum(1, capacity // sizes)).astype(float)
     for _ in range(rounds):

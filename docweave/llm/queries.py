@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.llm import decontamination, line_dedup, near_dedup, packing, warc
+from docweave.llm import decontamination, language, line_dedup, near_dedup, neighbours, packing, quality, warc
 from docweave.session import new_run_dir
 from docweave.sources.tables import read_table
 
@@ -49,3 +49,27 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = near_dedup.duplicate_groups(read_table(spark, data_dir, "documents"), width=3, percent=85)
     return groups.select(F.col("id").alias("doc_id"), "n_shingles", "component_id",
                          F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for quality; a fifth of the labels is held out."""
+    held_out = F.crc32(F.col("id").cast("string")) % 5 == 0
+    scored = quality.score_quality(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"),
+                                   training=~held_out)
+    return scored.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, and whether it has one."""
+    return language.identify_documents(read_table(spark, data_dir, "documents")).drop("id_key", "text_key")
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every web page from its text, markup, address and host."""
+    return language.identify_pages(read_table(spark, data_dir, "pages"), read_table(spark, data_dir, "documents"))
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector, among all others."""
+    return neighbours.search(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
