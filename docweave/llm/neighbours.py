@@ -11,7 +11,6 @@ are scored on the original vectors in double precision.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +21,12 @@ from docweave.llm.common import staged
 
 #: Neighbours kept per node, and nodes that point to it which take part in its joins.
 NEIGHBOURS, REVERSE = 24, 16
-#: Random partitions that the graph starts from, and vectors per block.
-PARTITIONS, BLOCK = 8, 1500
-DESCENTS = 2
+#: Random partitions that the graph starts from, vectors per block, and neighbours taken from each.
+PARTITIONS, BLOCK, PER_BLOCK = 36, 1500, 10
+#: Rounds end when fewer than this share of the edges change.
+SETTLED, MOST_ROUNDS = 0.03, 12
 #: Nodes kept, and expanded at once, per query; expansions.
-BEAM, FRONTIER, HOPS = 48, 6, 2
+BEAM, FRONTIER, HOPS = 64, 10, 3
 
 
 def usable(vectors: DataFrame, id_col: str, vector_col: str) -> DataFrame:
@@ -73,7 +73,7 @@ def grouped_rows(*columns) -> pa.RecordBatch:
 
 def first_graph(codes: DataFrame, total: int, dims: int) -> DataFrame:
     """Exact neighbours within blocks, over several random partitions."""
-    bits = max(0, int(np.ceil(np.log2(max(1, total) / BLOCK))))
+    bits = max(0, int(np.log2(max(1, total / BLOCK))))
     planes = np.random.default_rng(5).normal(size=(PARTITIONS, bits, dims)).astype(np.float32)
 
     @F.arrow_udf("array<bigint>")
@@ -89,7 +89,7 @@ def first_graph(codes: DataFrame, total: int, dims: int) -> DataFrame:
 
     def compare(table: pa.Table) -> pa.Table:
         node, x = table["node"].to_numpy(), decode(table["code"].to_pylist())
-        k = min(NEIGHBOURS, len(node) - 1)
+        k = min(PER_BLOCK if bits else NEIGHBOURS, len(node) - 1)
         if k < 1:
             return pa.Table.from_batches([grouped_rows([], [], [])])
         out = []
@@ -131,7 +131,7 @@ def descend(graph: DataFrame, codes: DataFrame) -> DataFrame:
                 s = x[a:b] @ x[a:b].T
                 np.fill_diagonal(s, -np.inf)
                 # each hears of its closest few, if they beat its present neighbours
-                k = min(4, b - a - 1)
+                k = min(8, b - a - 1)
                 if k > 0:
                     near = np.argpartition(-s, k - 1, axis=1)[:, :k]
                     score = np.take_along_axis(s, near, 1)
@@ -144,10 +144,16 @@ def descend(graph: DataFrame, codes: DataFrame) -> DataFrame:
     return best_edges(graph.select("node", "other", "score").union(new), NEIGHBOURS)
 
 
-def build_graph(codes: DataFrame, total: int, dims: int, descents: int = DESCENTS) -> DataFrame:
+def build_graph(codes: DataFrame, total: int, dims: int) -> DataFrame:
     """Edges (node, other, score, place) of the approximate neighbour graph."""
     graph = staged(first_graph(codes, total, dims), "neighbour_graph")
-    return reduce(lambda g, _: staged(descend(g, codes), "neighbour_graph"), range(descents), graph)
+    for _ in range(MOST_ROUNDS):
+        better = staged(descend(graph, codes), "neighbour_graph")
+        changed = better.join(graph, ["node", "other"], "left_anti").count()
+        graph = better
+        if changed <= SETTLED * NEIGHBOURS * total:
+            break
+    return graph
 
 
 def walk(graph: DataFrame, codes: DataFrame, starts: DataFrame) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.llm import decontamination, language, line_dedup, near_dedup, neighbours, packing, quality, warc
+from docweave.llm import (decontamination, language, language_model, licenses, line_dedup, near_dedup, neighbours, packing,
+                           quality, warc)
 from docweave.session import new_run_dir
 from docweave.sources.tables import read_table
 
@@ -73,3 +74,17 @@ def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector, among all others."""
     return neighbours.search(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License notices in all documents, with their places."""
+    return licenses.find_notices(read_table(spark, data_dir, "documents"),
+                                 licenses.notice_templates(spark)).withColumnRenamed("id", "doc_id")
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Log-probability of every document under a model of nine tenths of them."""
+    held_out = lambda column: F.crc32(F.col(column).cast("string")) % 10 == 0
+    scored = language_model.score_texts(read_table(spark, data_dir, "documents"), training=~held_out("doc_id"))
+    return scored.select(F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "n_tokens", "n_known",
+                         "train_tokens", "base_score", "score")
