@@ -75,7 +75,9 @@ def text_evidence(model: np.ndarray, column: Column) -> Column:
         for text in texts:
             used = np.bincount(sequences(text.as_py()), minlength=SLOTS)
             at = np.flatnonzero(used)
-            rows.append(TEXT_WEIGHT * (used[at] @ model[at].astype(float)))
+            logs = TEXT_WEIGHT * (used[at] @ model[at].astype(float))
+            logs[-1] += 0.0 if len(at) else 50.0  # no letters, no language
+            rows.append(logs)
         return pa.array(rows, pa.list_(pa.float64()))
     return likelihood(column)
 
@@ -113,7 +115,7 @@ def identify(docs: DataFrame, model: tuple[list[str], np.ndarray], text: Column,
         F.array(*[F.avg(F.col("text_only")[k]) for k in range(len(names))]),
         # how often a declared language agrees with the text
         F.avg((best(F.col("text_logs")) == F.col("declared")).cast("double"))).first()
-    overall = [(p + 1e-6) for p in (overall or [1 / len(names)] * len(names))]
+    overall = [(p or 0.0) + 1e-6 for p in overall]
     agree = min(max(agree if agree is not None else 0.5, 0.5), 0.99)
     everywhere = F.array(*map(F.lit, overall))
     by_suffix = sums(["suffix"], "suffix_sums").filter("suffix is not null").withColumn(

@@ -13,16 +13,35 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docweave.llm.common import row_keys, staged
 from docweave.llm.components import connect
-from docweave.llm.shingles import band_keys, fast_sketch, shingle_set
+from docweave.llm.shingles import band_keys, fast_sketch, mix, shingle_set
 
 #: 42 bands of 6 bins: a pair of similarity 0.85 is missed once in 4e8, one of 0.8 once in 3e5.
 BANDS, ROWS = 42, 6
-HUB_ROUNDS = 3
+#: Rounds in which members are compared with hubs only, and hubs a large group then has at once.
+HUB_ROUNDS, HUBS = 4, 4
+
+
+def four_bits(bins: np.ndarray) -> np.ndarray:
+    """Four bits of every bin of a sketch, sixteen bins to a 64-bit value."""
+    padded = np.zeros(-(-len(bins) // 16) * 16, np.uint64)
+    padded[:len(bins)] = mix(bins) >> np.uint64(60)
+    return (padded.reshape(-1, 16) << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=1, dtype=np.uint64).view(np.int64)
+
+
+def unlike_bins(left: str, right: str) -> Column:
+    """In how many bins two ``four_bits`` arrays differ."""
+    count = F.lit(0)
+    for k in range(-(-BANDS * ROWS // 16)):
+        x = F.col(left)[k].bitwiseXOR(F.col(right)[k])
+        x = x.bitwiseOR(F.shiftright(x, 2))
+        x = x.bitwiseOR(F.shiftright(x, 1))
+        count = count + F.bit_count(x.bitwiseAND(0x1111111111111111))
+    return count
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
@@ -34,19 +53,21 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataF
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, bands = [], [], []
+            sizes, ids, bands, digits = [], [], [], []
             for text in batch.column(3):
                 items = shingle_set(text.as_py(), width)
                 sizes.append(len(items))
                 ids.append(int(np.bitwise_xor.reduce(items * (items | np.uint64(1)), initial=len(items)).view(np.int64)))
-                bands.append(band_keys(fast_sketch(items, BANDS * ROWS), ROWS).view(np.int64) if len(items) else [])
+                bins = fast_sketch(items, BANDS * ROWS) if len(items) else None
+                bands.append([] if bins is None else band_keys(bins, ROWS).view(np.int64))
+                digits.append([] if bins is None else four_bits(bins))
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(bands, pa.list_(pa.int64()))],
-                names=["id", "id_key", "text_key", "n_shingles", "set_id", "bands"])
+                 pa.array(bands, pa.list_(pa.int64())), pa.array(digits, pa.list_(pa.int64()))],
+                names=["id", "id_key", "text_key", "n_shingles", "set_id", "bands", "digits"])
 
     return docs.select(F.col(id_col).alias("id"), *row_keys(docs, id_col, text_col), F.col(text_col)).mapInArrow(
-        sketch, f"id {kind}, id_key bigint, text_key bigint, n_shingles bigint, set_id bigint, bands array<bigint>")
+        sketch, f"id {kind}, id_key bigint, text_key bigint, n_shingles bigint, set_id bigint, bands array<bigint>, digits array<bigint>")
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
@@ -85,7 +106,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     rows = staged(signatures(docs, id_col, text_col, width), "minhash_signatures")
     full = rows.filter("n_shingles > 0")
-    classes = full.groupBy("set_id").agg(F.min(F.struct("id_key", "text_key", "n_shingles", "bands")).alias("c"))
+    classes = full.groupBy("set_id").agg(F.min(F.struct("id_key", "text_key", "n_shingles", "bands", "digits")).alias("c"))
     members = classes.select("set_id", F.col("c.n_shingles").alias("n"), F.explode("c.bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
     buckets = staged(members.join(shared, "band"), "minhash_buckets")
@@ -98,30 +119,40 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     near = (F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent) & (F.col("a") != F.col("b"))
     for turn in range(HUB_ROUNDS + 1):
         placed = buckets.withColumn("root", F.col("set_id"))
-        if roots is not None:
-            placed = (buckets.join(roots.select(F.col("b").alias("set_id"), F.col("a").alias("known")), "set_id", "left")
+        if roots is not None:  # the first round has compared both members of a band of two
+            placed = (buckets.filter("size > 2").join(roots.select(F.col("b").alias("set_id"), F.col("a").alias("known")), "set_id", "left")
                       .withColumn("root", F.coalesce("known", "set_id")).drop("known"))
         # bands whose members are all connected are done
         open_bands = (placed.groupBy("band").agg(
             F.min("root").alias("low"), F.max("root").alias("high"),
-            # the first hub is the same for all bands where it can be, later ones differ
-            F.min(F.struct(F.xxhash64("set_id", *([F.col("band"), F.lit(turn)] if turn else [])).alias("draw"),
+            # bands of one group share their hub at first, and have a few different ones later
+            F.min(F.struct(F.xxhash64("set_id", F.lit(turn), F.pmod("band", F.lit(HUBS if turn else 1))).alias("draw"),
                            "set_id", "root", "n")).alias("hub"))
             .filter("low != high").select("band", "hub"))
         side = placed.select("band", F.col("set_id").alias("b"), F.col("root").alias("b_root"), F.col("n").alias("b_n"))
         if turn < HUB_ROUNDS:
             other = open_bands.select("band", F.col("hub.set_id").alias("a"), F.col("hub.root").alias("a_root"),
                                       F.col("hub.n").alias("a_n"))
+            pairs = side.join(other, "band").filter(near & (F.col("a_root") != F.col("b_root")))
         else:
-            other = placed.join(open_bands.select("band"), "band", "left_semi").select(
-                "band", F.col("set_id").alias("a"), F.col("root").alias("a_root"), F.col("n").alias("a_n"))
-            near = near & (F.col("a") < F.col("b"))
-        pairs = (side.join(other, "band").filter(near & (F.col("a_root") != F.col("b_root")))
-                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+            # all pairs that are still apart, once each, unless their sketches differ by
+            # over 5 deviations too much
+            last = (placed.join(open_bands.select("band"), "band", "left_semi")
+                    .join(classes.select("set_id", "c.bands", "c.digits"), "set_id"))
+            left, right = (last.select("band", *[F.col(c).alias(f"{side}_{c}") for c in ("root", "n", "bands", "digits")],
+                                       F.col("set_id").alias(side)) for side in "ab")
+            odds = (1 - percent / 100) * 15 / 16
+            most = BANDS * ROWS * odds + 5 * (BANDS * ROWS * odds * (1 - odds)) ** 0.5
+            first_shared = F.element_at("a_bands", F.array_position(
+                F.zip_with("a_bands", "b_bands", lambda x, y: x == y), True).cast("int"))
+            pairs = left.join(right.withColumnRenamed("band", "b_band"), (F.col("band") == F.col("b_band"))
+                              & (F.col("a") < F.col("b")) & (F.col("a_root") != F.col("b_root")) & near
+                              & (unlike_bins("a_digits", "b_digits") <= most) & (first_shared == F.col("band")))
+        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         links = verified(staged(pairs, "candidate_pairs"), sets, percent)
         roots = connect(links if roots is None else links.union(roots.select("a", "b")))
 
-    labelled = (rows.drop("bands").join(roots.select(F.col("b").alias("set_id"), F.col("a").alias("known")), "set_id", "left")
+    labelled = (rows.drop("bands", "digits").join(roots.select(F.col("b").alias("set_id"), F.col("a").alias("known")), "set_id", "left")
                 .withColumn("root", F.coalesce("known", "set_id")).drop("known"))
     least = labelled.filter("n_shingles > 0").groupBy("root").agg(F.min("id").alias("least"))
     return (labelled.withColumn("root", F.when(F.col("n_shingles") > 0, F.col("root"))).join(least, "root", "left")
