@@ -79,7 +79,8 @@ def tokenize(docs: DataFrame, tokenizer_path: str | None = None, id_col: str = "
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = word_tokens(path)
-        for batch in batches:
+        # small parts keep few token arrays in memory at once
+        for batch in (b.slice(at, 1000) for b in batches for at in range(0, len(b), 1000)):
             keys, pieces, starts, ids = [], [], [], []
             for row, text in enumerate(batch.column(1)):
                 data = tokens.text(text.as_py()) + end
