@@ -61,6 +61,9 @@ class _HtmlElements(HTMLParser):
     KINDS = {"title": "title", "h1": "title", "h2": "section_header", "h3": "section_header",
              "h4": "section_header", "h5": "section_header", "h6": "section_header",
              "p": "text", "li": "list_item"}
+    #: Tags that end the text before them; their own text has no special type.
+    BLOCKS = {"div", "section", "article", "main", "aside", "header", "address", "pre", "blockquote", "ul", "ol", "dl",
+              "dt", "dd", "figure", "figcaption", "form", "fieldset", "body", "hr"}
     SKIP = {"script", "style", "nav", "footer"}
 
     def __init__(self):
@@ -73,24 +76,38 @@ class _HtmlElements(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in self.SKIP:
             self._skip += 1
-        elif tag in self.KINDS:
+        elif tag == "table":
             self._flush()
-            self._kind = self.KINDS[tag]
+            self._kind = "table"
+        elif self._kind == "table":
+            # one element per table: a line for each row, bars between its cells
+            self._buf.append({"tr": "\n", "td": " | ", "th": " | ", "br": " "}.get(tag, ""))
+        elif tag == "br":
+            self._buf.append(" ")
+        elif tag in self.KINDS or tag in self.BLOCKS:
+            self._flush()
+            self._kind = self.KINDS.get(tag, "text")
 
     def handle_endtag(self, tag):
         if tag in self.SKIP:
             self._skip = max(0, self._skip - 1)
-        elif tag in self.KINDS:
+        elif tag == "table" or self._kind != "table" and (tag in self.KINDS or tag in self.BLOCKS):
             self._flush()
 
     def handle_data(self, data):
-        if self._kind and not self._skip:
-            self._buf.append(data)
+        if not self._skip:
+            self._buf.append(" ".join(data.split("\n")) if self._kind == "table" else data)
 
     def _flush(self):
-        text = " ".join("".join(self._buf).split())
-        if self._kind and text:
-            self.elements.append({"type": self._kind, "content": text, "page_num": 1})
+        """End the current element; text outside known tags is kept as text."""
+        text = "".join(self._buf)
+        if self._kind == "table":
+            rows = (" ".join(row.split()).removeprefix("| ") for row in text.split("\n"))
+            text = "\n".join(row for row in rows if row)
+        else:
+            text = " ".join(text.split())
+        if text:
+            self.elements.append({"type": self._kind or "text", "content": text, "page_num": 1})
         self._kind, self._buf = None, []
 
     def close(self):

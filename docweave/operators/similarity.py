@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from docweave.functions.vectors import EMBEDDING_DIM, list_matrix, unit_rows
+from docweave.session import new_run_dir
 
 # Largest query block broadcast at once (bytes of float64 vectors).
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -215,30 +216,17 @@ def range_join(corpus: DataFrame, queries: DataFrame, threshold: float, dim: int
     return cands.dropDuplicates(["query_id", "id"]).select("query_id", "id", "score")
 
 
-# Most hit ids pushed into the text scan as a filter.
-ID_FILTER_MAX = 10000
-
-
-def attach_chunks(hits: DataFrame, chunks: DataFrame, cols=("path", "chunk"),
-                  id_filter_max: int = ID_FILTER_MAX) -> DataFrame:
+def attach_chunks(hits: DataFrame, chunks: DataFrame, cols=("path", "chunk")) -> DataFrame:
     """Join text and path to the winning hits only (late materialization).
 
-    The hits are checkpointed once (to the shared checkpoint folder); when
-    they name at most ``id_filter_max`` ids, those ids filter the text scan,
-    so Parquet skips row groups by id statistics instead of reading every
-    chunk's text. The hit side is small, so adaptive execution broadcasts it;
-    copies of a chunk row are dropped after the join, on the hit key.
+    The hits are written once, so that the search does not run again for the
+    join and the planner knows their size. Copies of a chunk row are dropped
+    after the join, on the hit key.
     """
-    source = chunks.select("id", *cols)
-    try:
-        hits = hits.checkpoint(eager=True)
-    except Exception:
-        return hits.join(source, "id", "inner").dropDuplicates(["query_id", "rank"])
-    ids = [r[0] for r in hits.select("id").distinct().limit(id_filter_max + 1).collect()]
-    if len(ids) <= id_filter_max:
-        source = source.filter(F.col("id").isin(ids))
-    joined = hits.join(source, "id", "inner")
-    return joined.dropDuplicates(["query_id", "rank"])
+    path = new_run_dir(hits.sparkSession, "search_hits")
+    hits.write.parquet(path)
+    hits = hits.sparkSession.read.schema(hits.schema).parquet(path)
+    return hits.join(chunks.select("id", *cols), "id", "inner").dropDuplicates(["query_id", "rank"])
 
 
 def top_k(scored: DataFrame, k: int, group: str = "query_id", score: str = "score",

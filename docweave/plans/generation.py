@@ -34,11 +34,11 @@ def answer_questions(spark: SparkSession, data_dir: str, model=None, k: int = 4)
 
 
 def llm_query(spark: SparkSession, data_dir: str, model=None) -> DataFrame:
-    """Call the generation model on the prompt of every question, with
-    bounded retries and a per-row error; written once."""
-    prompts = retrieval_jobs.build_prompts(spark, data_dir)
+    """Call the generation model on the text of every question, with bounded
+    retries and a per-row error; written once."""
+    questions = read_table(spark, data_dir, "questions").select("query_id", "question").dropDuplicates(["query_id"])
     out = new_run_dir(spark, "llm_query")
-    write_table(generation.llm_query(prompts, "prompt", model), out)
+    write_table(generation.llm_query(questions, "question", model), out)
     return spark.read.parquet(out)
 
 

@@ -98,10 +98,10 @@ def parse_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reparse_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """PDF files the hosted parser has to (re)parse: for every usable current
-    PDF version, its latest parse and a status: 'not_parsed' (no parse),
-    'stale' (parsed version older than the file's), 'failed' (the current
-    version's parse has an error) or 'current'."""
+    """PDF files the hosted parser has to (re)parse: usable current PDF
+    versions without a good parse, with their latest parse and a status:
+    'not_parsed' (no parse), 'stale' (parsed version older than the file's) or
+    'failed' (the current version's parse has an error)."""
     from pyspark.sql import functions as F
 
     from docweave.plans.landing import files_table
@@ -113,10 +113,9 @@ def reparse_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("parsed_content.error").alias("error"))
     status = (F.when(F.col("parsed_time").isNull(), F.lit("not_parsed"))
               .when(F.col("parsed_time") < F.col("modification_time"), F.lit("stale"))
-              .when(F.col("error").isNotNull(), F.lit("failed"))
-              .otherwise(F.lit("current")))
+              .when(F.col("error").isNotNull(), F.lit("failed")))
     return current.join(parses, "path", "left").select(
-        "path", "modification_time", "parsed_time", status.alias("status"))
+        "path", "modification_time", "parsed_time", status.alias("status")).filter("status is not null")
 
 
 REPARSE_BACKLOG_SQL = """
@@ -131,6 +130,7 @@ p AS (SELECT DISTINCT ON (path) path, modification_time AS parsed_time, parsed_c
 SELECT pdf.path, pdf.modification_time, p.parsed_time,
        CASE WHEN p.parsed_time IS NULL THEN 'not_parsed'
             WHEN p.parsed_time < pdf.modification_time THEN 'stale'
-            WHEN p.error IS NOT NULL THEN 'failed' ELSE 'current' END AS status
+            WHEN p.error IS NOT NULL THEN 'failed' END AS status
 FROM pdf LEFT JOIN p USING (path)
+WHERE p.parsed_time IS NULL OR p.parsed_time < pdf.modification_time OR p.error IS NOT NULL
 """

@@ -10,9 +10,9 @@ from pyspark.sql import SparkSession
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and stage tables.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    when neither is set, the SQL warehouse folder is used, which is shared
-    storage on a cluster as well.
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Without either this raises an error: a folder of one machine would lose
+    what the others write.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -20,7 +20,7 @@ def shared_dir(spark: SparkSession) -> str:
     ctx_dir = spark.sparkContext.getCheckpointDir()
     if ctx_dir:
         return ctx_dir.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_docweave"
+    raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

@@ -17,10 +17,23 @@ are left in place for the operator to archive.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def _versions_in(spark: SparkSession, path: str) -> list[int]:
+    """Version numbers recorded under ``path``; none if it does not exist.
+    Any other failure to read is raised, as an unreadable table is not an empty one."""
+    try:
+        rows = spark.read.parquet(path).select("v").distinct().collect()
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return []
+    return sorted(int(r.v) for r in rows)
+
+
 class VersionedTable:
     def __init__(self, path: str, keys: list[str], schema: str):
         self.path = path.rstrip("/")
@@ -28,11 +41,7 @@ class VersionedTable:
         self.schema = schema
 
     def _commits(self, spark: SparkSession) -> list[int]:
-        try:
-            rows = spark.read.parquet(f"{self.path}/_commits").select("v").distinct().collect()
-        except Exception:
-            return []
-        return sorted(int(r.v) for r in rows)
+        return _versions_in(spark, f"{self.path}/_commits")
 
     def versions(self, spark: SparkSession) -> list[int]:
         return self._commits(spark)
@@ -47,11 +56,7 @@ class VersionedTable:
             .write.mode("overwrite").parquet(f"{self.path}/_commits/{v}")
 
     def _base(self, spark: SparkSession, committed: list[int]) -> int:
-        try:
-            rows = spark.read.parquet(f"{self.path}/_base").select("v").distinct().collect()
-        except Exception:
-            return -1
-        bases = [int(r.v) for r in rows if int(r.v) in committed]
+        bases = [v for v in _versions_in(spark, f"{self.path}/_base") if v in committed]
         return max(bases) if bases else -1
 
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
