@@ -1,47 +1,34 @@
 """Near-duplicate documents by MinHash sketches, banding and exact verification.
 
 Documents with equal shingle sets form one class at once. Classes that share a
-band key are candidates. Instead of all pairs of a band, each round compares
-its members with one of them, the hub; what is linked need not be compared
-again. After the hub rounds only pairs still in different components are left,
-and all of these are compared, so no link between components is lost.
+band key are candidates. Instead of all pairs of a band, its members are first
+compared with a hub, the member that shares bands with most others; what is
+linked need not be compared again. After the hub rounds all pairs that are still
+apart are compared, so no link between components is lost. Bit sums of the sets
+first rule out pairs that differ in too many shingles; they never rule out a link.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docweave.llm.common import row_keys, staged
 from docweave.llm.components import connect
-from docweave.llm.shingles import band_keys, fast_sketch, mix, shingle_set
+from docweave.llm.shingles import band_keys, fast_sketch, shingle_set
 
 #: 42 bands of 6 bins: a pair of similarity 0.85 is missed once in 4e8, one of 0.8 once in 3e5.
 BANDS, ROWS = 42, 6
-#: Rounds in which members are compared with hubs only, and hubs a large group then has at once.
-HUB_ROUNDS, HUBS = 4, 4
-
-
-def four_bits(bins: np.ndarray) -> np.ndarray:
-    """Four bits of every bin of a sketch, sixteen bins to a 64-bit value."""
-    padded = np.zeros(-(-len(bins) // 16) * 16, np.uint64)
-    padded[:len(bins)] = mix(bins) >> np.uint64(60)
-    return (padded.reshape(-1, 16) << np.arange(0, 64, 4, dtype=np.uint64)).sum(axis=1, dtype=np.uint64).view(np.int64)
-
-
-def unlike_bins(left: str, right: str) -> Column:
-    """In how many bins two ``four_bits`` arrays differ."""
-    count = F.lit(0)
-    for k in range(-(-BANDS * ROWS // 16)):
-        x = F.col(left)[k].bitwiseXOR(F.col(right)[k])
-        x = x.bitwiseOR(F.shiftright(x, 2))
-        x = x.bitwiseOR(F.shiftright(x, 1))
-        count = count + F.bit_count(x.bitwiseAND(0x1111111111111111))
-    return count
+#: Rounds in which members are compared with hubs only, and hubs a large group has at once after the first.
+HUB_ROUNDS, HUBS = 2, 4
+#: 64-bit words of a set's bit sums. They tell sets of up to about 6,000 shingles apart;
+#: folded into fewer words they settle most pairs of shorter texts faster.
+BIT_WORDS, FOLDED_WORDS = 32, 8
 
 
 def signatures(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
@@ -53,35 +40,48 @@ def signatures(docs: DataFrame, id_col: str, text_col: str, width: int) -> DataF
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, ids, bands, digits = [], [], [], []
+            sizes, ids, bands = [], [], []
             for text in batch.column(3):
                 items = shingle_set(text.as_py(), width)
                 sizes.append(len(items))
                 ids.append(int(np.bitwise_xor.reduce(items * (items | np.uint64(1)), initial=len(items)).view(np.int64)))
-                bins = fast_sketch(items, BANDS * ROWS) if len(items) else None
-                bands.append([] if bins is None else band_keys(bins, ROWS).view(np.int64))
-                digits.append([] if bins is None else four_bits(bins))
+                bands.append(band_keys(fast_sketch(items, BANDS * ROWS), ROWS).view(np.int64) if len(items) else [])
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:3], pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()),
-                 pa.array(bands, pa.list_(pa.int64())), pa.array(digits, pa.list_(pa.int64()))],
-                names=["id", "id_key", "text_key", "n_shingles", "set_id", "bands", "digits"])
+                 pa.array(bands, pa.list_(pa.int64()))],
+                names=["id", "id_key", "text_key", "n_shingles", "set_id", "bands"])
 
     return docs.select(F.col(id_col).alias("id"), *row_keys(docs, id_col, text_col), F.col(text_col)).mapInArrow(
-        sketch, f"id {kind}, id_key bigint, text_key bigint, n_shingles bigint, set_id bigint, bands array<bigint>, digits array<bigint>")
+        sketch, f"id {kind}, id_key bigint, text_key bigint, n_shingles bigint, set_id bigint, bands array<bigint>")
 
 
 def shingle_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str, width: int) -> DataFrame:
-    """The shingles of the documents that ``wanted`` names (set_id, id_key, text_key)."""
+    """The shingles of the documents that ``wanted`` names (set_id, id_key, text_key).
+
+    ``bits`` says for each remainder of the shingles whether an odd number of them has it.
+    """
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(len(batch)):
-                items = shingle_set(batch.column(1)[at].as_py(), width).view(np.int64)
-                yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, 1), pa.array([items], pa.list_(pa.int64()))], names=["set_id", "items"])
+                items = shingle_set(batch.column(1)[at].as_py(), width)
+                odd = np.bincount((items % np.uint64(64 * BIT_WORDS)).view(np.int64), minlength=64 * BIT_WORDS) % 2
+                lists = [pa.array([x.view(np.int64)], pa.list_(pa.int64())) for x in (items, np.packbits(odd.astype(bool)))]
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, 1), *lists], names=["set_id", "items", "bits"])
 
     id_key, text_key = row_keys(docs, id_col, text_col)
     return (docs.join(wanted, (id_key == wanted["id_key"]) & (text_key == wanted["text_key"]))
-            .select("set_id", docs[text_col]).mapInArrow(expand, "set_id bigint, items array<bigint>"))
+            .select("set_id", docs[text_col]).mapInArrow(expand, "set_id bigint, items array<bigint>, bits array<bigint>"))
+
+
+def unlike_bits(left: str, right: str) -> Column:
+    """In how many bits two arrays of bit sums differ: at most the number of
+    shingles that only one of the two sets has."""
+    return F.aggregate(F.zip_with(left, right, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda x, y: x + y)
+
+
+def folded(k: int) -> Column:
+    """Word ``k`` of the bit sums for remainders by the smaller number of bits."""
+    return reduce(Column.bitwiseXOR, [F.col("bits")[i] for i in range(k, BIT_WORDS, FOLDED_WORDS)])
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -106,53 +106,53 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     rows = staged(signatures(docs, id_col, text_col, width), "minhash_signatures")
     full = rows.filter("n_shingles > 0")
-    classes = full.groupBy("set_id").agg(F.min(F.struct("id_key", "text_key", "n_shingles", "bands", "digits")).alias("c"))
+    classes = full.groupBy("set_id").agg(F.min(F.struct("id_key", "text_key", "n_shingles", "bands")).alias("c"))
     members = classes.select("set_id", F.col("c.n_shingles").alias("n"), F.explode("c.bands").alias("band"))
     shared = members.groupBy("band").agg(F.count("*").alias("size")).filter("size > 1")
-    buckets = staged(members.join(shared, "band"), "minhash_buckets")
+    buckets = staged(members.join(shared, "band").withColumn("weight", F.sum("size").over(Window.partitionBy("set_id"))),
+                     "minhash_buckets")
     wanted = (buckets.select("set_id").distinct()
               .join(full.groupBy("set_id").agg(F.min(F.struct("id_key", "text_key")).alias("source")), "set_id")
               .select("set_id", "source.*"))
     sets = staged(shingle_sets(docs, wanted, id_col, text_col, width).dropDuplicates(["set_id"]), "shingle_sets")
 
+
     roots = None
-    near = (F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent) & (F.col("a") != F.col("b"))
+    near = (F.least("a_n", "b_n") * 100 >= F.greatest("a_n", "b_n") * percent) & (F.col("a_root") != F.col("b_root"))
     for turn in range(HUB_ROUNDS + 1):
         placed = buckets.withColumn("root", F.col("set_id"))
         if roots is not None:  # the first round has compared both members of a band of two
             placed = (buckets.filter("size > 2").join(roots.select(F.col("b").alias("set_id"), F.col("a").alias("known")), "set_id", "left")
                       .withColumn("root", F.coalesce("known", "set_id")).drop("known"))
+        # bands of one group share their hub at first, and have a few different ones later
+        draw = F.xxhash64("set_id", F.lit(turn), F.pmod("band", F.lit(HUBS)))
         # bands whose members are all connected are done
         open_bands = (placed.groupBy("band").agg(
             F.min("root").alias("low"), F.max("root").alias("high"),
-            # bands of one group share their hub at first, and have a few different ones later
-            F.min(F.struct(F.xxhash64("set_id", F.lit(turn), F.pmod("band", F.lit(HUBS if turn else 1))).alias("draw"),
-                           "set_id", "root", "n")).alias("hub"))
+            F.min(F.struct((draw if turn else -F.col("weight")).alias("draw"), "set_id", "root", "n")).alias("hub"))
             .filter("low != high").select("band", "hub"))
-        side = placed.select("band", F.col("set_id").alias("b"), F.col("root").alias("b_root"), F.col("n").alias("b_n"))
         if turn < HUB_ROUNDS:
-            other = open_bands.select("band", F.col("hub.set_id").alias("a"), F.col("hub.root").alias("a_root"),
-                                      F.col("hub.n").alias("a_n"))
-            pairs = side.join(other, "band").filter(near & (F.col("a_root") != F.col("b_root")))
+            hubs = open_bands.select("band", F.col("hub.set_id").alias("a"), F.col("hub.root").alias("a_root"),
+                                     F.col("hub.n").alias("a_n"))
+            pairs = (placed.select("band", F.col("set_id").alias("b"), F.col("root").alias("b_root"), F.col("n").alias("b_n"))
+                     .join(hubs, "band").filter(near))
         else:
-            # all pairs that are still apart, once each, unless their sketches differ by
-            # over 5 deviations too much
-            last = (placed.join(open_bands.select("band"), "band", "left_semi")
-                    .join(classes.select("set_id", "c.bands", "c.digits"), "set_id"))
-            left, right = (last.select("band", *[F.col(c).alias(f"{side}_{c}") for c in ("root", "n", "bands", "digits")],
-                                       F.col("set_id").alias(side)) for side in "ab")
-            odds = (1 - percent / 100) * 15 / 16
-            most = BANDS * ROWS * odds + 5 * (BANDS * ROWS * odds * (1 - odds)) ** 0.5
-            first_shared = F.element_at("a_bands", F.array_position(
-                F.zip_with("a_bands", "b_bands", lambda x, y: x == y), True).cast("int"))
-            pairs = left.join(right.withColumnRenamed("band", "b_band"), (F.col("band") == F.col("b_band"))
-                              & (F.col("a") < F.col("b")) & (F.col("a_root") != F.col("b_root")) & near
-                              & (unlike_bins("a_digits", "b_digits") <= most) & (first_shared == F.col("band")))
+            last = placed.join(open_bands.select("band"), "band", "left_semi").join(
+                sets.select("set_id", "bits", *[folded(k).alias(f"f{k}") for k in range(FOLDED_WORDS)]), "set_id")
+            own = ["root", "n", "bits", *[f"f{k}" for k in range(FOLDED_WORDS)]]
+            left, right = (last.select("band", F.col("set_id").alias(side), *[F.col(c).alias(f"{side}_{c}") for c in own])
+                           for side in "ab")
+            # at the threshold, 100 - percent of 100 + percent shingles stand in one set only
+            most = (F.col("a_n") + F.col("b_n")) * (100 - percent)
+            unlike = sum((F.bit_count(F.col(f"a_f{k}").bitwiseXOR(F.col(f"b_f{k}"))) for k in range(FOLDED_WORDS)), F.lit(0))
+            pairs = left.join(right, "band").filter(
+                near & (F.col("a") < F.col("b")) & (unlike * (100 + percent) <= most)
+                & (unlike_bits("a_bits", "b_bits") * (100 + percent) <= most))
         pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
         links = verified(staged(pairs, "candidate_pairs"), sets, percent)
         roots = connect(links if roots is None else links.union(roots.select("a", "b")))
 
-    labelled = (rows.drop("bands", "digits").join(roots.select(F.col("b").alias("set_id"), F.col("a").alias("known")), "set_id", "left")
+    labelled = (rows.drop("bands").join(roots.select(F.col("b").alias("set_id"), F.col("a").alias("known")), "set_id", "left")
                 .withColumn("root", F.coalesce("known", "set_id")).drop("known"))
     least = labelled.filter("n_shingles > 0").groupBy("root").agg(F.min("id").alias("least"))
     return (labelled.withColumn("root", F.when(F.col("n_shingles") > 0, F.col("root"))).join(least, "root", "left")
