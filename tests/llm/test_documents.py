@@ -2,6 +2,7 @@
 
 import hashlib
 import os
+import random
 import re
 
 import pytest
@@ -53,6 +54,28 @@ def test_near_duplicates_equal_brute_force(spark, docs):
     assert not {2, 3} & {r["doc_id"] for r in kept.collect()}
 
 
+def test_links_between_edited_copies_are_all_found(spark):
+    # made-up copies of one text with random edits: most are near the threshold, some are linked by others only
+    rng, width, percent = random.Random(5), 3, 85
+    texts = []
+    for i in range(90):
+        w = list(texts[rng.randrange(i)]) if i % 3 == 2 else BASE.split()
+        for _ in range(rng.randrange(14)):
+            w[rng.randrange(len(w))] = f"edit{rng.randrange(40)}"
+        texts.append(w)
+    sets = [{tuple(w[i:i + width]) for i in range(len(w) - width + 1)} for w in texts]
+    root = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]) and root[a] != root[b]:
+                low, high = sorted((root[a], root[b]))
+                root = [low if r == high else r for r in root]
+    assert 3 < len(set(root)) < 80
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(texts)], "doc_id bigint, text string")
+    got = near_dedup.duplicate_groups(rows, width=width, percent=percent).collect()
+    assert {r["id"]: r["component_id"] for r in got} == dict(enumerate(root))
+
+
 def test_decontamination_equals_brute_force(spark, docs):
     w = BASE.split()
     items = [(1, " ".join(w[40:60])), (2, "one"), (3, None), (4, ""), (5, "nowhere to be found " * 5), (1, " ".join(w[40:60]))]
