@@ -193,6 +193,29 @@ def session_traces(items: DataFrame) -> DataFrame:
     return summarize_spans(span_types(items.dropDuplicates(["item_id"])))
 
 
+def step_times(items: DataFrame, steps: DataFrame) -> DataFrame:
+    """Per run and step: items, calls, calls never answered, and the time from
+    first start to last end beside the summed time of all items.
+
+    ``steps`` names the step of an item (item_id, step); items without one form
+    a group with a null step.
+    """
+    items = items.dropDuplicates(["item_id"])
+    is_call = F.col("type") == "function_call"
+    millis = lambda start, end: (F.unix_micros(end) - F.unix_micros(start)) / 1000
+    answered = (items.filter((F.col("type") == "function_call_output") & F.col("call_id").isNotNull())
+                .select("request_id", "call_id").distinct().withColumn("answered", F.lit(True)))
+    return (items.join(steps.dropDuplicates(["item_id"]).select("item_id", "step"), "item_id", "left")
+            .join(answered, ["request_id", "call_id"], "left")
+            .groupBy("request_id", "step")
+            .agg(F.count(F.lit(1)).alias("n_items"), F.count_if(is_call).alias("n_calls"),
+                 F.count_if(is_call & F.col("answered").isNull()).alias("n_unanswered"),
+                 F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at"),
+                 F.sum(millis("started_at", "ended_at")).alias("work_ms"))
+            .select("request_id", "step", "n_items", "n_calls", "n_unanswered", "started_at", "ended_at",
+                    millis("started_at", "ended_at").alias("wall_ms"), "work_ms"))
+
+
 def agent_run_stats(items: DataFrame) -> DataFrame:
     """Per run: item, call and output counts, calls still pending, whether the
     latest item is a message, first start, last end and duration.

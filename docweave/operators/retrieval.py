@@ -13,7 +13,7 @@ import re
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from docweave.functions.embedder import embed_query_text
+from docweave.functions.embedder import embed_text
 from docweave.functions.text import format_fixed, has_text, shortest_decimal, source_name
 from docweave.functions.vectors import EMBEDDING_DIM, well_formed
 from docweave.operators import similarity
@@ -50,17 +50,19 @@ def stored_queries(questions: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
 
 
 def offline_corpus(chunks: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
-    """Non-blank chunks embedded from their text by the hashing embedder and
-    scaled to unit length (zero stays zero)."""
+    """Non-blank chunks embedded from their text by the hashing embedder.
+
+    The sums are whole numbers and stay unscaled: the search divides by the
+    norm in double, so that equal scores stay equal."""
     return (chunks.filter(has_text("chunk"))
-            .select("id", embed_query_text("chunk", dim).alias("vec")))
+            .select("id", embed_text("chunk", dim).alias("vec")))
 
 
 def offline_queries(questions: DataFrame, dim: int = EMBEDDING_DIM, id_col: str = "query_id",
                     text_col: str = "question") -> DataFrame:
-    """Non-blank questions embedded in query mode (unit length)."""
+    """Non-blank questions embedded like the chunks, unscaled."""
     return (questions.filter(has_text(text_col))
-            .select(F.col(id_col).alias("query_id"), embed_query_text(text_col, dim).alias("vec")))
+            .select(F.col(id_col).alias("query_id"), embed_text(text_col, dim).alias("vec")))
 
 
 def knn_stored(chunks: DataFrame, questions: DataFrame, k: int) -> DataFrame:
@@ -69,8 +71,8 @@ def knn_stored(chunks: DataFrame, questions: DataFrame, k: int) -> DataFrame:
 
 
 def knn_offline(chunks: DataFrame, questions: DataFrame, k: int, **kw) -> DataFrame:
-    """Exact top-k by dot product of offline unit embeddings."""
-    return similarity.knn(offline_corpus(chunks), offline_queries(questions, **kw), k, cosine=False)
+    """Exact top-k by cosine of offline embeddings."""
+    return similarity.knn(offline_corpus(chunks), offline_queries(questions, **kw), k)
 
 
 def with_text(hits: DataFrame, chunks: DataFrame) -> DataFrame:

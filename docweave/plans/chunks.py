@@ -31,13 +31,14 @@ def chunk_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_chunk_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stable ids for the document chunks; verified unique, then written."""
+    """Stable ids for the document chunks, verified unique before they are written."""
+    out = new_run_dir(spark, "chunk_ids")
     chunks = chunking.assign_chunk_ids(chunk_documents(spark, data_dir))
-    path = new_run_dir(spark, "chunk_ids")
-    write_table(chunks, path)
-    written = spark.read.parquet(path)
-    chunking.verify_unique_ids(written)
-    return written.select("path", "chunk_index", "id")
+    write_table(chunks.select("path", "chunk_index", "id"), f"{out}/unverified")
+    ids = spark.read.parquet(f"{out}/unverified")
+    chunking.verify_unique_ids(ids)
+    write_table(ids, f"{out}/ids")
+    return spark.read.parquet(f"{out}/ids")
 
 
 def sql_chunk_function(spark: SparkSession, data_dir: str) -> DataFrame:

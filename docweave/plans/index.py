@@ -2,20 +2,27 @@
 
 from __future__ import annotations
 
+import uuid
+from datetime import datetime, timezone
+
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docweave.functions.embedder import EMBEDDER_NAME, embed_text
 from docweave.functions.text import has_text
 from docweave.functions.vectors import EMBEDDING_DIM, indexable
-from docweave.operators import ivf, retrieval, vectors
+from docweave.operators import ivf, retrieval, similarity, vectors
 from docweave.session import new_run_dir
 from docweave.sources.tables import once_per_key, read_table, write_table
 
 # Name recorded for the stored embeddings of the chunk table.
 STORED_EMBEDDER = "hosted-embedding-1024"
-# Lists of the postings table are spread over this many folder buckets.
-POSTING_BUCKETS = 64
+MANIFEST_SCHEMA = ("embedder string, dim int, n_vectors bigint, n_lists int, build string, "
+                   "built_at timestamp")
+# Embedders that can embed a question for a saved index, by the name its manifest holds.
+EMBEDDERS = {EMBEDDER_NAME: embed_text}
 
 
 def index_vectors(chunks: DataFrame, dim: int = EMBEDDING_DIM) -> DataFrame:
@@ -103,12 +110,13 @@ def write_index(spark: SparkSession, chunks: DataFrame, out_dir: str, embedder:
     (one row per id: id, path, chunk, embedding) to ``out_dir``.
 
     Tables: ``quarantine`` (invalid vectors), ``centroids``, ``postings``
-    (partitioned by a bucket of list_id and sorted by list_id inside each
-    file, so a list reads as few row groups), ``chunks`` (id, list_id, path,
-    chunk) and, written last, ``manifest``. An index without a manifest is
-    an interrupted build and is refused by ``load_index``. A rerun into the
-    same folder overwrites every table.
+    (dealt out and sorted by list_id, so a list reads as few row groups) and
+    ``chunks`` (id, list_id, path, chunk). Every build has a folder of its own
+    under ``builds``; its row in ``manifest`` comes last and makes it the
+    current one. An interrupted build leaves the index as it was.
     """
+    build, index_dir = uuid.uuid4().hex, out_dir
+    out_dir = f"{index_dir}/builds/{build}"
     checked = vectors.validate_embeddings(chunks, dim)
     write_table(checked.filter(F.col("status") != "ok"), f"{out_dir}/quarantine")
     ok_ids = checked.filter(F.col("status") == "ok").select("id")
@@ -121,15 +129,14 @@ def write_index(spark: SparkSession, chunks: DataFrame, out_dir: str, embedder:
     centroids, sizes = ivf.train(vecs, nlist, dim=dim)
     write_table(ivf.centroids_frame(spark, centroids, sizes), f"{out_dir}/centroids")
     postings = (ivf.assign(vecs, centroids, dim)
-                .withColumn("bucket", F.pmod(F.col("list_id"), F.lit(POSTING_BUCKETS)))
-                .repartition("bucket").sortWithinPartitions("list_id", "id"))
-    write_table(postings, f"{out_dir}/postings", partition_by=["bucket"])
+                .repartitionByRange("list_id", "id").sortWithinPartitions("list_id", "id"))
+    write_table(postings, f"{out_dir}/postings")
     lists = spark.read.parquet(f"{out_dir}/postings").select("id", "list_id")
     table = lists.join(chunks.select("id", "path", "chunk"), "id")
     write_table(table, f"{out_dir}/chunks")
     manifest = spark.createDataFrame(
-        [(embedder, dim, int(n), int(nlist))], "embedder string, dim int, n_vectors bigint, n_lists int")
-    write_table(manifest.coalesce(1), f"{out_dir}/manifest")
+        [(embedder, dim, int(n), int(nlist), build, datetime.now(timezone.utc))], MANIFEST_SCHEMA)
+    write_table(manifest.coalesce(1), f"{index_dir}/manifest", mode="append")
     return spark.read.parquet(f"{out_dir}/chunks").select("id", "list_id", "path", "chunk")
 
 
@@ -151,25 +158,59 @@ class IndexMismatchError(ValueError):
 
 def load_index(spark: SparkSession, index_dir: str, embedder: str = STORED_EMBEDDER,
                dim: int = EMBEDDING_DIM) -> dict[str, DataFrame]:
-    """Open a saved index lazily after checking its manifest."""
+    """Open the latest finished build of a saved index after checking its manifest."""
     try:
-        manifest = spark.read.parquet(f"{index_dir}/manifest").first()
-    except Exception as err:
-        raise IndexMismatchError(f"no manifest in {index_dir}: the build did not finish") from err
+        builds = spark.read.schema(MANIFEST_SCHEMA).parquet(f"{index_dir}/manifest")
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        raise IndexMismatchError(f"no manifest in {index_dir}: no build has finished") from err
+    manifest = builds.orderBy(F.desc("built_at"), "build").first()
     if manifest is None:
         raise IndexMismatchError(f"empty manifest in {index_dir}")
     if manifest["embedder"] != embedder or manifest["dim"] != dim:
         raise IndexMismatchError(
             f"index built with {manifest['embedder']} ({manifest['dim']} dims), "
             f"queries use {embedder} ({dim} dims)")
+    tables = f"{index_dir}/builds/{manifest['build']}"
     return {
-        "manifest": spark.createDataFrame([manifest.asDict()], spark.read.parquet(f"{index_dir}/manifest").schema),
-        "centroids": spark.read.parquet(f"{index_dir}/centroids"),
-        "postings": spark.read.parquet(f"{index_dir}/postings"),
-        "chunks": spark.read.parquet(f"{index_dir}/chunks"),
+        "manifest": builds.filter(F.col("build") == manifest["build"]),
+        "centroids": spark.read.parquet(f"{tables}/centroids"),
+        "postings": spark.read.parquet(f"{tables}/postings"),
+        "chunks": spark.read.parquet(f"{tables}/chunks"),
     }
 
 
+def search_index(spark: SparkSession, index_dir: str, questions: DataFrame, embedder: str = EMBEDDER_NAME,
+                 k: int = 4, probe_share: float = 0.25, min_probes: int = 16) -> DataFrame:
+    """The best ``k`` chunks of a saved index for every question with text.
+
+    Questions are embedded by ``embedder``, which must be the one that the
+    index was built with. Each is compared with the ``probe_share`` of lists
+    nearest to it, and with ``min_probes`` lists at least, as the hashing
+    embedder's vectors cluster weakly: (query_id, rank, id, path, chunk, score).
+    """
+    index = load_index(spark, index_dir, embedder)
+    filled = index["centroids"].filter("size > 0")
+    queries = questions.filter(has_text("question")).select(
+        "query_id", EMBEDDERS[embedder]("question").alias("vec"))
+    n_lists = filled.count()
+    nprobe = min(n_lists, max(min_probes, int(np.ceil(n_lists * probe_share))))
+    hits = ivf.search(queries, filled, index["postings"], k, nprobe)
+    return similarity.attach_chunks(hits.drop("list_id"), index["chunks"]).select(
+        "query_id", "rank", "id", "path", "chunk", "score")
+
+
+def search_saved_index(spark: SparkSession, data_dir: str, embedder: str = EMBEDDER_NAME) -> DataFrame:
+    """Save an index of all chunk texts with the embedder's name, open it
+    again and answer every question from it alone."""
+    out = new_run_dir(spark, "saved_index")
+    chunks = once_per_key(read_table(spark, data_dir, "chunk_vectors").filter(has_text("chunk")), "id")
+    write_table(chunks.select("id", "path", "chunk", EMBEDDERS[embedder]("chunk").alias("embedding")), f"{out}/embedded")
+    write_index(spark, spark.read.parquet(f"{out}/embedded"), f"{out}/index", embedder)
+    return search_index(spark, f"{out}/index", read_table(spark, data_dir, "questions"), embedder)
+
+
 def load_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the index, then open it through its manifest: the indexed chunks."""
     out = new_run_dir(spark, "vector_index")
@@ -184,7 +225,6 @@ def build_index_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     markdown, chunk, assign ids, embed with the offline embedder, then
     validate, normalize, cluster and save the index. Each costly stage is
     written once and read back by the next."""
-    from docweave.functions.embedder import EMBEDDER_NAME
     from docweave.operators import chunking
     from docweave.operators.parsing import parse_documents
     from docweave.plans.landing import files_table

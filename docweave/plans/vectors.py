@@ -57,7 +57,7 @@ def eval_retrieval(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
     cases = agent_log.eval_case_questions(read_table(spark, data_dir, "eval_cases"))
     chunks = read_table(spark, data_dir, "chunk_vectors")
     hits = similarity.knn(retrieval.offline_corpus(chunks),
-                          retrieval.offline_queries(cases, id_col="case_id"), k, cosine=False)
+                          retrieval.offline_queries(cases, id_col="case_id"), k)
     joined = retrieval.with_text(hits, chunks)
     return joined.select(F.col("query_id").alias("case_id"), "rank", "id", "path", "score")
 

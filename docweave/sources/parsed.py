@@ -73,16 +73,19 @@ def element_markdown(e: Column) -> Column:
     return text
 
 
-def markdown_text(elements: Column) -> Column:
-    """Elements ordered by page, then id, joined with blank lines inside a page
-    and with the page marker between pages. Linear in the element count: each
-    element gets its prefix from its predecessor, then one ``array_join``."""
+def ordered_elements(elements: Column) -> Column:
+    """Elements with content as markdown, ordered by page, then id."""
     kept = F.filter(elements, lambda e: e["content"].isNotNull()
                     & ~F.coalesce(e["type"].isin(SKIPPED_TYPES), F.lit(False)))
-    ordered = F.array_sort(F.transform(kept, lambda e: F.struct(
+    return F.array_sort(F.transform(kept, lambda e: F.struct(
         e["page_num"].alias("page_num"), e["element_id"].alias("element_id"),
         element_markdown(e).alias("text"))))
 
+
+def markdown_text(ordered: Column) -> Column:
+    """Ordered elements joined with blank lines inside a page and with the page
+    marker between pages. ``ordered`` must be a column of its own: as an
+    expression it would be sorted again for every element."""
     def piece(e, i):
         prev_page = F.element_at(ordered, i)["page_num"]
         sep = (F.when(i == 0, F.lit(""))
@@ -99,4 +102,5 @@ def clean_markdown(current: DataFrame) -> DataFrame:
     elements = F.col("parsed_content.document.elements")
     return (current
             .filter(F.col("parsed_content.error").isNull() & (F.size(elements) > 0))
-            .select("path", markdown_text(elements).alias("clean_markdown_text")))
+            .select("path", ordered_elements(elements).alias("ordered"))
+            .select("path", markdown_text(F.col("ordered")).alias("clean_markdown_text")))

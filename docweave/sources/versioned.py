@@ -6,8 +6,8 @@ versions. A commit writes the new rows of the keys it changes under
 under ``_commits/v=<n>``. A reader takes, for every key, the newest committed
 version that touched it and keeps that version's rows; a key touched with no
 rows is deleted. Rows of untouched keys are never rewritten, a failed commit
-is invisible (no marker), and re-running a commit with the same version
-number overwrites the same folders, so replays are idempotent.
+is invisible (no marker) and its replay overwrites the same folders. Replaying
+a commit that has its marker changes nothing, so readers never see it half-written.
 
 ``compact`` writes the current rows of every key as one new version and marks
 it as the base: readers then skip every older version, so reading stays one
@@ -47,8 +47,11 @@ class VersionedTable:
         return self._commits(spark)
 
     def commit(self, rows: DataFrame, changed_keys: DataFrame, version: int) -> None:
-        """Replace the rows of ``changed_keys`` with ``rows`` as ``version``."""
+        """Replace the rows of ``changed_keys`` with ``rows`` as ``version``,
+        unless that version is committed already."""
         spark = rows.sparkSession
+        if version in self._commits(spark):
+            return
         v = f"v={version:012d}"
         rows.write.mode("overwrite").parquet(f"{self.path}/data/{v}")
         changed_keys.select(*self.keys).distinct().write.mode("overwrite").parquet(f"{self.path}/keys/{v}")
@@ -81,6 +84,8 @@ class VersionedTable:
     def compact(self, spark: SparkSession, version: int | None = None) -> int:
         """Write the current rows as a snapshot version and make it the base."""
         version = self.next_version(spark) if version is None else version
+        if version in self._commits(spark):
+            return version
         current = self.read(spark, before=version)
         v = f"v={version:012d}"
         current.write.mode("overwrite").parquet(f"{self.path}/data/{v}")

@@ -22,10 +22,10 @@ def test_matches_sql(spark, request, folder, name, sql):
 def test_markdown_layout(spark):
     from pyspark.sql import functions as F
 
-    from docweave.sources.parsed import ELEMENT, markdown_text
+    from docweave.sources.parsed import ELEMENT, markdown_text, ordered_elements
     els = [(1, 1, "title", "T"), (0, 1, "page_header", "H"), (2, 1, "text", "a"),
            (3, 2, "section_header", "S"), (4, 2, None, "b"), (5, 3, "figure", None),
            (6, 3, "page_footer", "F")]
     df = spark.createDataFrame([(els,)], f"e array<{ELEMENT.simpleString()}>")
-    got = df.select(markdown_text(F.col("e")).alias("t")).first().t
+    got = df.select(ordered_elements(F.col("e")).alias("o")).select(markdown_text(F.col("o")).alias("t")).first().t
     assert got == "# T\n\na\n== page ==\n## S\n\nb"

@@ -16,7 +16,7 @@ def test_merge_on_read_commits_deletes_replays_and_compaction(spark):
     t.commit(rows(spark, [("b", 5)]), rows(spark, [("b", 0), ("c", 0)]), 1)   # c deleted (absent)
     want = [("a", 1), ("a", 2), ("b", 5)]
     assert sorted(map(tuple, t.read(spark).collect())) == want
-    t.commit(rows(spark, [("b", 5)]), rows(spark, [("b", 0), ("c", 0)]), 1)   # replay
+    t.commit(rows(spark, [("b", 6)]), rows(spark, [("a", 0), ("b", 0)]), 1)   # a replay changes nothing
     assert sorted(map(tuple, t.read(spark).collect())) == want
     assert sorted(map(tuple, t.read(spark, before=1).collect())) == [("a", 1), ("a", 2), ("b", 1)]
     base = t.compact(spark)
