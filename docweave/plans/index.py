@@ -195,7 +195,7 @@ def search_index(spark: SparkSession, index_dir: str, questions: DataFrame, embe
     queries = questions.filter(has_text("question")).select(
         "query_id", EMBEDDERS[embedder]("question").alias("vec"))
     n_lists = filled.count()
-    nprobe = min(n_lists, max(min_probes, int(np.ceil(n_lists * probe_share))))
+    nprobe = max(1, min(n_lists, max(min_probes, int(np.ceil(n_lists * probe_share)))))
     hits = ivf.search(queries, filled, index["postings"], k, nprobe)
     return similarity.attach_chunks(hits.drop("list_id"), index["chunks"]).select(
         "query_id", "rank", "id", "path", "chunk", "score")
