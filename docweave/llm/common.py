@@ -33,6 +33,11 @@ def words_of(text: Column, separators: str) -> Column:
     return F.coalesce(words, F.array().cast("array<string>"))
 
 
+def has_words(text: Column) -> Column:
+    """Whether ``text`` holds anything but white space; null text does not."""
+    return F.coalesce(text.rlike(r"[^\x20\x09-\x0D]"), F.lit(False))
+
+
 def row_keys(df: DataFrame, id_col: str, text_col: str) -> list[Column]:
     """Two hashes that name a row by its id and its text.
 

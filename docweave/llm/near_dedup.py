@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from docweave.llm.common import row_keys, staged
+from docweave.llm.common import has_words, row_keys, staged
 from docweave.llm.components import connect
 from docweave.llm.shingles import band_keys, fast_sketch, shingle_set
 
@@ -95,15 +95,10 @@ def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .select("a", "b"))
 
 
-def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
-                     percent: int = 80) -> DataFrame:
-    """Groups of documents linked by a Jaccard similarity of ``percent`` or more.
-
-    One row per row of ``docs``: ``id``, ``id_key``, ``text_key``,
-    ``n_shingles``, ``set_id`` and ``component_id``, the smallest id reachable
-    over links. Texts without words have no shingles and are linked with
-    nothing. Null ids are never the smallest of a group that has others.
-    """
+def linked_rows(docs: DataFrame, id_col: str, text_col: str, width: int, percent: int) -> DataFrame:
+    """One row per row of ``docs``: ``id``, ``id_key``, ``text_key``,
+    ``n_shingles``, ``set_id`` and ``root``, the smallest ``set_id`` reachable
+    over links. It means nothing for texts without words."""
     rows = staged(signatures(docs, id_col, text_col, width), "minhash_signatures")
     full = rows.filter("n_shingles > 0")
     classes = full.groupBy("set_id").agg(F.min(F.struct("id_key", "text_key", "n_shingles", "bands")).alias("c"))
@@ -152,8 +147,20 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
         links = verified(staged(pairs, "candidate_pairs"), sets, percent)
         roots = connect(links if roots is None else links.union(roots.select("a", "b")))
 
-    labelled = (rows.drop("bands").join(roots.select(F.col("b").alias("set_id"), F.col("a").alias("known")), "set_id", "left")
-                .withColumn("root", F.coalesce("known", "set_id")).drop("known"))
+    return (rows.drop("bands").join(roots.select(F.col("b").alias("set_id"), F.col("a").alias("known")), "set_id", "left")
+            .withColumn("root", F.coalesce("known", "set_id")).drop("known"))
+
+
+def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
+                     percent: int = 80) -> DataFrame:
+    """Groups of documents linked by a Jaccard similarity of ``percent`` or more.
+
+    One row per row of ``docs``: ``id``, ``id_key``, ``text_key``,
+    ``n_shingles``, ``set_id`` and ``component_id``, the smallest id reachable
+    over links. Texts without words have no shingles and are linked with
+    nothing. Null ids are never the smallest of a group that has others.
+    """
+    labelled = linked_rows(docs, id_col, text_col, width, percent)
     least = labelled.filter("n_shingles > 0").groupBy("root").agg(F.min("id").alias("least"))
     return (labelled.withColumn("root", F.when(F.col("n_shingles") > 0, F.col("root"))).join(least, "root", "left")
             .withColumn("component_id", F.coalesce("least", "id")).drop("root", "least"))
@@ -161,12 +168,17 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                          percent: int = 80) -> DataFrame:
-    """``docs`` with one document of each group, that with the smallest id.
+    """``docs`` with one row of each group, that with the smallest id.
 
-    Columns do not change. Of rows with equal ids one stays, chosen by their text's hash.
+    Columns do not change. Rows with a null id stay if their group has no other;
+    which of several rows with one id stays is up to their texts' hashes. Rows
+    without words are in no group and all stay.
     """
-    groups = duplicate_groups(docs, id_col, text_col, width, percent)
-    kept = (groups.filter("n_shingles = 0 or id is null or id = component_id")
-            .groupBy("id_key").agg(F.min("text_key").alias("text_key")))
-    id_key, text_key = row_keys(docs, id_col, text_col)
-    return docs.join(kept, (id_key == kept["id_key"]) & (text_key == kept["text_key"]), "left_semi")
+    rows = linked_rows(docs, id_col, text_col, width, percent).filter("n_shingles > 0")
+    kept = (rows.groupBy("root").agg(F.min(F.struct(F.col("id").isNull().alias("last"), "id", "text_key", "id_key")).alias("kept"))
+            .select("kept.id_key", "kept.text_key"))
+    worded = has_words(docs[text_col])
+    # rows equal in id and text are merged before the shuffle, so that many of them do not meet in one task
+    texts = (docs.filter(worded).select(F.struct("*").alias("doc"), *row_keys(docs, id_col, text_col))
+             .dropDuplicates(["id_key", "text_key"]))
+    return texts.join(kept, ["id_key", "text_key"], "left_semi").select("doc.*").union(docs.filter(~worded))

@@ -54,6 +54,16 @@ def test_near_duplicates_equal_brute_force(spark, docs):
     assert not {2, 3} & {r["doc_id"] for r in kept.collect()}
 
 
+def test_one_row_of_each_group_stays(spark):
+    # made-up rows with null and repeated ids
+    rows = [(None, "first text without an id"), (None, "second text without an id at all"), (None, "first text without an id"),
+            (None, BASE), (1, BASE), (1, "another text under the same id"), (2, "a row that repeats"), (2, "a row that repeats"),
+            (3, None), (None, None), (None, " \n"), (None, " \n")]
+    kept = near_dedup.drop_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [*rows[:2], *rows[4:7], *rows[8:]], key=str)
+
+
 def test_links_between_edited_copies_are_all_found(spark):
     # made-up copies of one text with random edits: most are near the threshold, some are linked by others only
     rng, width, percent = random.Random(5), 3, 85
