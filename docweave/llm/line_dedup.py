@@ -1,6 +1,6 @@
 """Remove passages of several lines that repeat across documents.
 
-Lines that occur once in the corpus separate passages. Runs of repeated lines
+Lines that occur once in the corpus separate passages; blank lines do not. Runs of repeated lines
 are cut into chunks at boundaries that depend on the lines themselves: where a
 rolling hash over two line hashes says so, or where two neighbours differ in
 how often they occur. A passage is therefore cut alike wherever it stands.
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from docweave.llm.common import row_keys, staged
+from docweave.llm.common import has_words, row_keys, staged
 
 KEY = ["id_key", "text_key"]
 #: One boundary in so many lines of a run, on average, comes from the rolling hash.
@@ -26,22 +26,24 @@ MIN_LINES, MIN_WORDS = 2, 50
 
 
 def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per line with its document's keys and place."""
+    """One row per line that is not blank: its document's keys, its place ``at``
+    and its number ``n`` among these lines, which tells neighbours."""
+    numbered = F.transform(F.split(docs[text_col], "\n"), lambda line, at: F.struct(at.alias("at"), line.alias("line")))
     split = docs.select(F.struct(F.col(id_col)).alias("doc"), *row_keys(docs, id_col, text_col),
-                        F.split(docs[text_col], "\n").alias("lines"))
-    return (split.select("doc", *KEY, F.posexplode_outer("lines").alias("at", "line"))
-            .filter("line != ''").withColumn("line_hash", F.xxhash64("line")))
+                        F.filter(numbered, lambda x: has_words(x["line"])).alias("lines"))
+    return (split.select("doc", *KEY, F.posexplode("lines").alias("n", "place"))
+            .select("doc", *KEY, "n", "place.at", "place.line").withColumn("line_hash", F.xxhash64("line")))
 
 
 def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Chunks of repeated lines: document keys, first and last line, text, and
-    whether an equal chunk stands earlier (by document id, then place)."""
+    """Chunks of repeated lines: document keys, first and last line (by place, and by number
+    among the lines that are not blank), text, and whether an equal chunk stands earlier (by document id, then place)."""
     lines = lines_of(docs, id_col, text_col)
     counts = staged(lines.groupBy("line_hash").count().filter("count > 1"), "repeated_lines")
-    runs = Window.partitionBy(*KEY).orderBy("at")
+    runs = Window.partitionBy(*KEY).orderBy("n")
     joined = (lines.join(counts, "line_hash")
-              .select(F.struct("doc", *KEY).alias("place"), *KEY, "at", "line", "line_hash", "count"))
-    starts = (F.lag("at").over(runs).isNull() | (F.lag("at").over(runs) < F.col("at") - 1)
+              .select(F.struct("doc", *KEY).alias("place"), *KEY, "n", "at", "line", "line_hash", "count"))
+    starts = (F.lag("n").over(runs).isNull() | (F.lag("n").over(runs) < F.col("n") - 1)
               | (F.lag("count").over(runs) != F.col("count"))
               | (F.pmod(F.xxhash64(F.lag("line_hash").over(runs), "line_hash"), F.lit(SPREAD)) == 0))
     # rows equal in id and text are one document: each of its lines counts once
@@ -50,6 +52,7 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
               .withColumn("chunk", F.sum("starts").over(runs))
               .groupBy(*KEY, "chunk").agg(
                   F.first("place").alias("place"), F.min("at").alias("first"), F.max("at").alias("last"),
+                  F.min("n").alias("first_n"), F.max("n").alias("last_n"),
                   F.array_sort(F.collect_list(F.struct("at", "line"))).alias("lines"))
               .withColumn("text", F.array_join("lines.line", "\n")).drop("lines", "chunk"))
     chunks = staged(chunks, "line_chunks")
@@ -59,7 +62,7 @@ def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                .filter("places > 1").select(F.col("text").alias("same_text"), "keeper"))
     same = (F.xxhash64("text") == F.xxhash64("same_text")) & (F.col("text") == F.col("same_text"))
     return (chunks.join(keepers, same)
-            .select(*KEY, "first", "last", "text", (F.struct("place", "first") != F.col("keeper")).alias("repeats")))
+            .select(*KEY, "first", "last", "first_n", "last_n", "text", (F.struct("place", "first") != F.col("keeper")).alias("repeats")))
 
 
 def repeated_passages(chunks: DataFrame) -> DataFrame:
@@ -67,12 +70,13 @@ def repeated_passages(chunks: DataFrame) -> DataFrame:
     order = Window.partitionBy(*KEY).orderBy("first")
     words = F.size(F.split("text", r"\s+"))
     return (chunks.filter("repeats")
-            .withColumn("starts", F.coalesce(F.lag("last").over(order) < F.col("first") - 1, F.lit(True)).cast("int"))
+            .withColumn("starts", F.coalesce(F.lag("last_n").over(order) < F.col("first_n") - 1, F.lit(True)).cast("int"))
             .withColumn("passage", F.sum("starts").over(order))
             .groupBy(*KEY, "passage").agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                                          F.sum(F.col("last_n") - F.col("first_n") + 1).alias("n_lines"),
                                           F.sum(words).alias("n_words"))
-            .filter((F.col("last") - F.col("first") + 1 >= MIN_LINES) | (F.col("n_words") >= MIN_WORDS))
-            .drop("passage", "n_words"))
+            .filter((F.col("n_lines") >= MIN_LINES) | (F.col("n_words") >= MIN_WORDS))
+            .drop("passage", "n_lines", "n_words"))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

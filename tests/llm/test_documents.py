@@ -118,6 +118,17 @@ def test_repeated_passages_go_and_the_rest_stays(docs):
     assert all(texts[i] == before[i] for i in (None, 4, 5, 6, 9, 10, 11))
 
 
+def test_blank_lines_do_not_divide_a_passage(spark):
+    paragraphs = [" ".join(f"part{k}v{i}" for i in range(30)) for k in range(3)]
+    rows = [(1, "\n\n".join(["A first own line", *paragraphs, "the end"])),
+            (2, "\n\n".join(["Another own line", *paragraphs, "another end"])),
+            (3, "\r\n \r\n".join(["A third own line", paragraphs[0], "a third end"])),
+            (4, "\r\n \r\n".join(["A fourth own line", paragraphs[0], "a fourth end"]))]
+    texts = dict(line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect())
+    # a lone paragraph of 30 words is too short to go, whatever blank lines stand around it
+    assert texts == dict(rows) | {2: "Another own line\n\n\nanother end"}
+
+
 def test_packing_keeps_every_token(spark, docs):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
