@@ -19,8 +19,8 @@ def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut passages that an earlier document holds as well."""
-    return line_dedup.remove_repeated_passages(docs)
+    """Cut passages that an earlier document holds as well, and drop documents of nothing else."""
+    return line_dedup.remove_repeated_passages(docs, keep_emptied=False)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -79,11 +79,12 @@ def repeated_passages(chunks: DataFrame) -> DataFrame:
             .drop("passage", "n_lines", "n_words"))
 
 
-def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+                             keep_emptied: bool = True) -> DataFrame:
     """``docs`` with later copies of repeated passages cut out of ``text_col``.
 
-    All rows and columns stay; a document that only repeats others is left with
-    an empty text. Null and empty texts do not change, nor do the order and the
+    All columns stay. A document that only repeats others is left without words,
+    or leaves the table if ``keep_emptied`` is false; all other rows stay. Null and empty texts do not change, nor do the order and the
     bytes of the lines that stay. Rows equal in id and text get equal results.
     """
     passages = repeated_passages(repeated_chunks(docs, id_col, text_col))
@@ -105,5 +106,10 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
 
     id_key, text_key = row_keys(docs, id_col, text_col)
     joined = docs.join(removed, (id_key == removed["id_key"]) & (text_key == removed["text_key"]), "left")
-    return joined.select(*[without(docs[text_col], removed["spans"]).alias(text_col) if c == text_col else docs[c]
-                           for c in docs.columns])
+    # called non-deterministic, the cut is made once and not again for the filter
+    cut = without.asNondeterministic()(docs[text_col], removed["spans"]).alias(text_col)
+    rows = joined.select(F.struct(*[cut if c == text_col else docs[c] for c in docs.columns]).alias("doc"),
+                         (removed["spans"].isNotNull() & has_words(docs[text_col])).alias("had_words"))
+    if not keep_emptied:
+        rows = rows.filter(~F.col("had_words") | has_words(F.col("doc")[text_col]))
+    return rows.select("doc.*")

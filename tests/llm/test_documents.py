@@ -8,6 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from docweave.llm import (decontamination, language, language_model, licenses, line_dedup, near_dedup, packing, quality)
 
 # all texts below are made up for these tests
@@ -129,6 +130,13 @@ def test_blank_lines_do_not_divide_a_passage(spark):
     assert texts == dict(rows) | {2: "Another own line\n\n\nanother end"}
 
 
+def test_documents_of_repeats_alone_leave_the_corpus(spark, docs):
+    stage = dict(corpus_pipeline.STAGES)["line_dedup"]
+    rows = [tuple(r) for r in stage(spark, docs, "").collect()]
+    # documents without words before the cut stay
+    assert sorted(r[0] or 0 for r in rows) == sorted(r[0] or 0 for r in ROWS if r[0] != 2)
+
+
 def test_packing_keeps_every_token(spark, docs):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
