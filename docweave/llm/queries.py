@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.llm import (decontamination, language, language_model, licenses, line_dedup, near_dedup, neighbours, packing,
-                           quality, warc)
+from docweave.llm import (alignment, collocations, decontamination, language, language_model, licenses, line_dedup, near_dedup,
+                           neighbours, packing, quality, toxicity, warc)
 from docweave.session import new_run_dir
 from docweave.sources.tables import read_table
 
@@ -88,3 +88,22 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = language_model.score_texts(read_table(spark, data_dir, "documents"), training=~held_out("doc_id"))
     return scored.select(F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "n_tokens", "n_known",
                          "train_tokens", "base_score", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score all documents for toxicity; a third of the labels is held out."""
+    held_out = F.crc32(F.col("id").cast("string")) % 3 == 1
+    scored = toxicity.score_toxicity(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels"),
+                                     training=~held_out)
+    return scored.select(F.col("id").alias("doc_id"), held_out.alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of every language of the documents."""
+    return collocations.collocations(read_table(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two public vocabularies align in every document."""
+    return alignment.alignment_measures(read_table(spark, data_dir, "documents")).withColumnRenamed("id", "doc_id")
