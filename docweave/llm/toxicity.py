@@ -77,7 +77,9 @@ def feature_counts(rows: DataFrame) -> DataFrame:
 def telling_features(counts: DataFrame) -> tuple[np.ndarray, int, int]:
     """Features that positives hold far more often than other text, and the
     numbers of positives and rows. At most 2**BITS counts reach the driver."""
-    table = counts.toPandas().sort_values("feature").to_numpy(np.int64).reshape(-1, 3)
+    held = counts.filter("positives > 0 or feature = -1").toArrow()
+    table = np.stack([held[name].to_numpy() for name in ("feature", "positives", "documents")], axis=1)
+    table = table[np.argsort(table[:, 0])]
     if not len(table):
         return np.zeros(0, np.int64), 0, 0
     (_, positives, rows), table = table[0], table[1:]
