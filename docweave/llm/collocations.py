@@ -28,9 +28,9 @@ from docweave.llm.spans import SpanHashes, blocks, byte_set, word_spans
 BREAKS = byte_set(*b".,;:!?\n\x0b\x0c\r")
 GAPS = BREAKS | byte_set(*b" \t")
 #: Ranks on each side of a tile, and from how many pairs on a tile is counted densely.
-TILE, DENSE = 1024, 1 << 16
+TILE, DENSE = 1024, 1 << 15
 #: Pairs counted at once in a task, and bytes of text read at once.
-CHUNK, SLICE_BYTES = 1 << 22, 1 << 22
+CHUNK, SLICE_BYTES = 1 << 20, 1 << 21
 #: At most so many phrases of one length are ranked in every task. Rarer ones are
 #: counted by their hashes instead, so that none is lost.
 RANKED = 1 << 21
