@@ -1,18 +1,15 @@
 """Similarity joins between a query table and a vector corpus.
 
-Plan of an exact top-k join:
-
-1. The query side is checked for size and split into waves whose vectors fit
-   a broadcast budget; each wave is collected through Arrow and broadcast
-   once (unit-normalized, as a NumPy matrix).
-2. ``mapInArrow`` over the corpus scores every Arrow batch against the wave
-   with one matrix product per block and keeps a running top-k per query for
-   the whole partition, de-duplicating ids (stored copies of a row score the
-   same). Only ``k`` candidates per query and partition leave the task; text
-   and vectors never enter the shuffle.
-3. Candidates are de-duplicated by (query_id, id) and ranked with
-   ``row_number`` over ``query_id``; Spark puts a partial ``WindowGroupLimit``
-   before the shuffle.
+Vectors meet in cells. Each corpus vector belongs to one part of its group, by a
+hash of its id, and each query goes to all parts of the groups it searches. If a
+group has more queries than fit into a task's memory, they are split into
+bunches, and the parts are repeated for each. Exact search has one group; an
+inverted-file index has one per list.
+
+Queries and vectors of a cell are shuffled and sorted together, queries first. A
+task holds a cell's queries, streams the vectors past them in blocks with one
+matrix product each, and keeps every query's own k best. Only these leave the
+task, to be ranked per query.
 
 Scores are cosines in double; a zero vector scores 0 with everything. Ranks
 order by score descending, then id ascending; ranking uses the score rounded
@@ -22,61 +19,28 @@ matrix kernel rounds their last bit differently.
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from docweave.functions.vectors import EMBEDDING_DIM, list_matrix, unit_rows
 from docweave.session import new_run_dir
 
-# Largest query block broadcast at once (bytes of float64 vectors).
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+# Bytes of query vectors (as doubles) that a task holds at once.
+QUERY_BYTES = 64 * 1024 * 1024
 # Query rows and corpus rows per matrix product inside a task.
 QUERY_BLOCK = 1024
 CORPUS_BLOCK = 4096
 RANK_DECIMALS = 12
-# Corpus partitions whose candidates one query gathers in one step; above it a
-# first reduction runs per (query, salt) so no group grows with the corpus.
-FAN_IN = 256
-
-CANDIDATE_SCHEMA = "query_id bigint, id bigint, score double, rank_score double"
-
-
-@dataclass
-class QueryWave:
-    ids: np.ndarray       # int64 query ids
-    unit: np.ndarray      # (q, dim) float64 unit vectors (zero rows stay zero)
-
-
-def _collect_wave(queries: DataFrame, dim: int, cosine: bool) -> QueryWave:
-    table = queries.select("query_id", "vec").toArrow()
-    ids = table.column("query_id").to_numpy().astype(np.int64)
-    mat = list_matrix(table.column("vec"), dim)
-    return QueryWave(ids, unit_rows(mat) if cosine else mat)
 
-
-def query_waves(queries: DataFrame, dim: int,
-                max_bytes: int = DEFAULT_BROADCAST_BYTES) -> list[DataFrame]:
-    """Split the query table into waves whose vectors fit ``max_bytes``.
-
-    One count tells the size; waves are hash ranges of query_id, so each
-    query belongs to exactly one wave.
-    """
-    n = queries.count()
-    per_query = dim * 8
-    n_waves = max(1, math.ceil(n * per_query / max_bytes))
-    if n_waves == 1:
-        return [queries]
-    wave = F.pmod(F.xxhash64("query_id"), F.lit(n_waves))
-    return [queries.filter(wave == w) for w in range(n_waves)]
+CANDIDATE_SCHEMA = "group int, query_id bigint, id bigint, score double, rank_score double"
 
 
 def _topk_merge(rows, ids, scores, ranks, k):
-    """Keep the best ``k`` distinct ids per query row.
+    """Keep the best ``k[row]`` distinct ids of each query row.
 
     Inputs are flat candidate arrays; output is the same, sorted by query row,
     rank score descending, id ascending.
@@ -91,7 +55,7 @@ def _topk_merge(rows, ids, scores, ranks, k):
     rows, ids, scores, ranks = rows[keep], ids[keep], scores[keep], ranks[keep]
     starts = np.r_[0, np.flatnonzero(rows[1:] != rows[:-1]) + 1]
     first = np.repeat(starts, np.diff(np.r_[starts, len(rows)]))
-    keep = (np.arange(len(rows)) - first) < k
+    keep = (np.arange(len(rows)) - first) < k[rows]
     return rows[keep], ids[keep], scores[keep], ranks[keep]
 
 
@@ -107,113 +71,140 @@ def _block_scores(q_unit: np.ndarray, block: np.ndarray, cosine: bool):
     return scores
 
 
-def _score_partition(batches, wave: QueryWave, dim: int, k: int | None,
-                     threshold: float | None, cosine: bool = True):
-    """Score one corpus partition: running top-k, or all pairs >= threshold."""
-    nq = len(wave.ids)
-    best = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0)]
-    for batch in batches:
-        if batch.num_rows == 0 or nq == 0:
-            continue
-        ids_all = batch.column("id").to_numpy(zero_copy_only=False).astype(np.int64)
-        vecs_all = list_matrix(batch.column("vec"), dim)
-        uniq, first = np.unique(ids_all, return_index=True)
-        vecs_all = vecs_all[first]
-        for c0 in range(0, len(uniq), CORPUS_BLOCK):
-            ids = uniq[c0:c0 + CORPUS_BLOCK]
-            block = vecs_all[c0:c0 + CORPUS_BLOCK]
-            for q0 in range(0, nq, QUERY_BLOCK):
-                s = _block_scores(wave.unit[q0:q0 + QUERY_BLOCK], block, cosine)
+class _Cell:
+    """The queries of one cell and what they have found so far."""
+
+    def __init__(self, group: int, ids: np.ndarray, k: np.ndarray, vecs: np.ndarray, threshold: float | None, cosine: bool):
+        self.group, self.ids, self.k, self.threshold, self.cosine = group, ids, k, threshold, cosine
+        self.unit = unit_rows(vecs) if cosine else vecs
+        self.best = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0)]
+
+    def batch(self, rows, ids, scores, ranks) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(np.full(len(rows), self.group), pa.int32()), pa.array(self.ids[rows]), pa.array(ids),
+             pa.array(scores), pa.array(ranks)], names=["group", "query_id", "id", "score", "rank_score"])
+
+    def score(self, ids: np.ndarray, vecs: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Score vectors with distinct ids; pairs over a threshold leave at once."""
+        for c0 in range(0, len(ids), CORPUS_BLOCK):
+            some, block = ids[c0:c0 + CORPUS_BLOCK], vecs[c0:c0 + CORPUS_BLOCK]
+            for q0 in range(0, len(self.ids), QUERY_BLOCK):
+                s = _block_scores(self.unit[q0:q0 + QUERY_BLOCK], block, self.cosine)
                 r = np.round(s, RANK_DECIMALS)
-                if threshold is not None:
-                    qi, ci = np.nonzero(s >= threshold)
-                    if len(qi):
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array(wave.ids[q0 + qi]), pa.array(ids[ci]),
-                             pa.array(s[qi, ci]), pa.array(r[qi, ci])],
-                            names=["query_id", "id", "score", "rank_score"])
+                if self.threshold is not None:
+                    qi, ci = np.nonzero(s >= self.threshold)
+                    yield self.batch(q0 + qi, some[ci], s[qi, ci], r[qi, ci])
                     continue
-                n = r.shape[1]
-                if n > k:
-                    kth = np.partition(r, n - k, axis=1)[:, n - k]
-                    qi, ci = np.nonzero(r >= kth[:, None])
-                else:
-                    qi, ci = np.nonzero(np.ones_like(r, dtype=bool))
-                cand = [qi.astype(np.int64) + q0, ids[ci], s[qi, ci], r[qi, ci]]
-                best = list(_topk_merge(*[np.concatenate([a, b]) for a, b in zip(best, cand)], k))
-    if threshold is None and len(best[0]):
-        rows, ids, scores, ranks = best
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(wave.ids[rows]), pa.array(ids), pa.array(scores), pa.array(ranks)],
-            names=["query_id", "id", "score", "rank_score"])
-
-
-def _score(corpus: DataFrame, queries: DataFrame, dim: int, k: int | None,
-           threshold: float | None, max_bytes: int, cosine: bool = True) -> DataFrame:
-    spark = corpus.sparkSession
-    parts = []
-    for wave_df in query_waves(queries, dim, max_bytes):
-        wave = _collect_wave(wave_df, dim, cosine)
-        if len(wave.ids) == 0:
+                least = np.full(len(r), -np.inf)
+                k = self.k[q0:q0 + QUERY_BLOCK]
+                for size in np.unique(k[k < len(some)]):
+                    # queries that want equally many are cut together
+                    least[k == size] = np.partition(r[k == size], len(some) - size, axis=1)[:, len(some) - size]
+                qi, ci = np.nonzero(r >= least[:, None])
+                found = [qi + q0, some[ci], s[qi, ci], r[qi, ci]]
+                self.best = list(_topk_merge(*[np.concatenate([a, b]) for a, b in zip(self.best, found)], self.k))
+
+
+def _score_sorted(batches: Iterator[pa.RecordBatch], dim: int, threshold: float | None,
+                  cosine: bool) -> Iterator[pa.RecordBatch]:
+    """Score rows sorted by cell, each cell's queries before its vectors."""
+    place, queries, cell = None, [], None
+    for batch in batches:
+        if not batch.num_rows:
             continue
-        shared = spark.sparkContext.broadcast(wave)
+        keys = np.stack([batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64)
+                         for c in ("group", "bunch", "part", "is_vector")], axis=1)
+        cuts = [0, *(np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1), len(keys)]
+        for start, end in zip(cuts, cuts[1:]):
+            rows, here = batch.slice(start, end - start), tuple(keys[start, :3])
+            if here != place:
+                if cell is not None:
+                    yield cell.batch(*cell.best)
+                place, queries, cell = here, [], None
+            ids = rows.column("id").to_numpy(zero_copy_only=False).astype(np.int64)
+            if not keys[start, 3]:
+                queries.append((ids, rows.column("k").to_numpy(zero_copy_only=False).astype(np.int64),
+                                list_matrix(rows.column("query"), dim)))
+            elif queries:
+                if cell is None:
+                    cell = _Cell(here[0], *(np.concatenate(x) for x in zip(*queries)), threshold, cosine)
+                distinct, first = np.unique(ids, return_index=True)
+                yield from cell.score(distinct, list_matrix(rows.column("vec"), dim)[first])
+    if cell is not None:
+        yield cell.batch(*cell.best)
+
+
+def score_groups(corpus: DataFrame, queries: DataFrame, dim: int, threshold: float | None = None,
+                 cosine: bool = True) -> DataFrame:
+    """Candidates of every query among the vectors of its groups.
+
+    ``corpus`` has group, id and vec; ``queries`` has group, query_id, k and vec.
+    Both carry the group's numbers of ``parts`` and ``bunches``. Each query gets
+    its k best of every part, or all pairs at or over ``threshold``.
+    """
+    def all_of(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.col(count).cast("int") - 1))
+
+    asked = (queries.withColumn("bunch", F.pmod(F.xxhash64("query_id"), "bunches").cast("int"))
+             .select("group", "bunch", all_of("parts").alias("part"), F.lit(False).alias("is_vector"),
+                     F.col("query_id").alias("id"), F.col("k").cast("int").alias("k"),
+                     F.col("vec").cast("array<double>").alias("query"), F.lit(None).cast(corpus.schema["vec"].dataType).alias("vec")))
+    held = (corpus.withColumn("part", F.pmod(F.xxhash64("id"), "parts").cast("int"))
+            .select("group", all_of("bunches").alias("bunch"), "part", F.lit(True).alias("is_vector"), "id",
+                    F.lit(None).cast("int").alias("k"), F.lit(None).cast("array<double>").alias("query"), "vec"))
+
+    def run(batches):
+        return _score_sorted(batches, dim, threshold, cosine)
 
-        def run(batches, _shared=shared):
-            yield from _score_partition(batches, _shared.value, dim, k, threshold, cosine)
+    cell = ["group", "bunch", "part"]
+    return (asked.union(held).repartition(*cell).sortWithinPartitions(*cell, "is_vector")
+            .mapInArrow(run, CANDIDATE_SCHEMA))
 
-        parts.append(corpus.select("id", "vec").mapInArrow(run, CANDIDATE_SCHEMA))
-    if not parts:
-        return spark.createDataFrame([], CANDIDATE_SCHEMA)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
 
+def n_bunches(n_queries: Column, dim: int, query_bytes: int = QUERY_BYTES) -> Column:
+    """Into how many bunches so many queries are split."""
+    return F.greatest(F.lit(1), F.ceil(n_queries * (8 * dim) / query_bytes)).cast("int")
 
-def knn(corpus: DataFrame, queries: DataFrame, k: int, dim: int = EMBEDDING_DIM,
-        max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, cosine: bool = True) -> DataFrame:
+
+def _one_group(corpus: DataFrame, queries: DataFrame, dim: int, threshold: float | None, cosine: bool,
+               query_bytes: int) -> DataFrame:
+    """Candidates of every query in the whole corpus, which has as many parts as partitions."""
+    sizes = {"group": F.lit(0), "parts": F.lit(max(1, corpus.rdd.getNumPartitions())),
+             "bunches": n_bunches(F.lit(queries.count()), dim, query_bytes)}
+    return score_groups(corpus.select("id", "vec").withColumns(sizes), queries.withColumns(sizes), dim, threshold, cosine)
+
+
+def knn(corpus: DataFrame, queries: DataFrame, k: int | str, dim: int = EMBEDDING_DIM,
+        query_bytes: int = QUERY_BYTES, cosine: bool = True) -> DataFrame:
     """Exact top-k: (query_id, rank, id, score).
 
     ``corpus`` has ``id`` and ``vec``, ``queries`` has ``query_id`` and
     ``vec``; all vectors must be ``dim`` long without NaN (filter first).
+    ``k`` is a number for all queries or the name of a column of ``queries``.
     Rows of the corpus equal in id are treated as copies. The score is the
     cosine, or the plain dot product in double when ``cosine`` is false
     (for vectors that are already unit length).
     """
-    cands = _score(corpus, queries, dim, k, None, max_broadcast_bytes, cosine)
-    return rank_candidates(cands, k, corpus.rdd.getNumPartitions())
+    wanted = queries.select("query_id", "vec", (F.col(k) if isinstance(k, str) else F.lit(k)).alias("k"))
+    found = _one_group(corpus, wanted, dim, None, cosine, query_bytes)
+    if isinstance(k, str):
+        return rank_candidates(found.join(wanted.select("query_id", "k"), "query_id"), F.col("k")).drop("group")
+    return rank_candidates(found, F.lit(k)).drop("group")
 
 
-def rank_candidates(cands: DataFrame, k: int, n_partitions: int, fan_in: int | None = None) -> DataFrame:
-    """Top-k of the candidates per query: (query_id, rank, id, score).
-
-    Each corpus partition sends k candidates per query. When there are more
-    than ``fan_in`` partitions, candidates are first cut to k per (query,
-    salt), the salt being a hash of the id (so copies of a row meet), which
-    keeps every group bounded by about k * fan_in rows.
-    """
-    fan_in = fan_in or FAN_IN
-    order = [F.desc("rank_score"), F.asc("id")]
-    if n_partitions > fan_in:
-        salts = -(-n_partitions // fan_in)
-        salted = cands.withColumn("salt", F.pmod(F.xxhash64("id"), F.lit(salts)))
-        w1 = Window.partitionBy("query_id", "salt").orderBy(*order)
-        cands = (salted.dropDuplicates(["query_id", "id"])
-                 .withColumn("r1", F.row_number().over(w1)).filter(F.col("r1") <= k)
-                 .drop("salt", "r1"))
-    else:
-        cands = cands.repartition("query_id").dropDuplicates(["query_id", "id"])
-    w = Window.partitionBy("query_id").orderBy(*order)
-    return (cands.withColumn("rank", F.row_number().over(w))
-            .filter(F.col("rank") <= k)
-            .select("query_id", F.col("rank").cast("int").alias("rank"), "id", "score"))
+def rank_candidates(candidates: DataFrame, k: Column) -> DataFrame:
+    """The k best candidates of each query: (query_id, rank, group, id, score)."""
+    order = Window.partitionBy("query_id").orderBy(F.desc("rank_score"), F.asc("id"))
+    return (candidates.withColumn("rank", F.row_number().over(order).cast("int")).filter(F.col("rank") <= k)
+            .select("query_id", "rank", "group", "id", "score"))
 
 
 def range_join(corpus: DataFrame, queries: DataFrame, threshold: float, dim: int = EMBEDDING_DIM,
-               max_broadcast_bytes: int = DEFAULT_BROADCAST_BYTES, cosine: bool = True) -> DataFrame:
+               query_bytes: int = QUERY_BYTES, cosine: bool = True) -> DataFrame:
     """Every (query_id, id, score) with score >= threshold, no per-query cap."""
-    cands = _score(corpus, queries, dim, None, float(threshold), max_broadcast_bytes, cosine)
-    return cands.dropDuplicates(["query_id", "id"]).select("query_id", "id", "score")
+    wanted = queries.select("query_id", "vec", F.lit(0).alias("k"))
+    found = _one_group(corpus, wanted, dim, float(threshold), cosine, query_bytes)
+    return found.dropDuplicates(["query_id", "id"]).select("query_id", "id", "score")
 
 
 def attach_chunks(hits: DataFrame, chunks: DataFrame, cols=("path", "chunk")) -> DataFrame:

@@ -29,27 +29,34 @@ def brute(corpus, queries, k):
     return out
 
 
-def test_knn_matches_brute_force_with_and_without_salted_reduction(spark):
+def hits_of(df):
+    found = {}
+    for r in df.orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append(r.id)
+    return found
+
+
+def test_knn_matches_brute_force_with_one_and_many_bunches_of_queries(spark):
     corpus, queries, c, qd = frames(spark)
     want = brute(corpus, queries, 5)
-    for fan_in in (None, 2):
-        cands = similarity._score(c, qd, 8, 5, None, similarity.DEFAULT_BROADCAST_BYTES)
-        ranked = similarity.rank_candidates(cands, 5, 9, fan_in)
-        got = {}
-        for r in ranked.orderBy("query_id", "rank").collect():
-            got.setdefault(r.query_id, []).append(r.id)
-        assert got == want
+    assert c.rdd.getNumPartitions() == 9
+    assert hits_of(similarity.knn(c, qd, 5, dim=8)) == want
+    assert hits_of(similarity.knn(c, qd, 5, dim=8, query_bytes=8 * 8 * 3)) == want
 
 
-def test_query_waves_split_and_cover(spark):
+def test_every_query_has_its_own_k(spark):
     corpus, queries, c, qd = frames(spark)
-    got = similarity.knn(c, qd, 3, dim=8, max_broadcast_bytes=8 * 8 * 3)
-    want = brute(corpus, queries, 3)
-    rows = {}
-    for r in got.orderBy("query_id", "rank").collect():
-        rows.setdefault(r.query_id, []).append(r.id)
-    assert rows == want
-    assert len(similarity.query_waves(qd, 8, 8 * 8 * 3)) == 3
+    sizes = {qid: size for (qid, _), size in zip(queries, [1, 5000, 3, 2, 2, 40, 7, 301])}
+    table = spark.createDataFrame([(qid, v, sizes[qid]) for qid, v in queries], "query_id bigint, vec array<double>, k int")
+    full = brute(corpus, queries, 5000)
+    assert hits_of(similarity.knn(c, table, "k", dim=8)) == {qid: full[qid][:size] for qid, size in sizes.items()}
+
+
+def test_question_vectors_stay_out_of_the_driver(spark):
+    _, _, c, qd = frames(spark)
+    plan = similarity.knn(c, qd, 3, dim=8)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and "WindowGroupLimit" in plan
+    assert similarity.knn(c, qd.limit(0), 3, dim=8).count() == 0 == similarity.knn(c.limit(0), qd, 3, dim=8).count()
 
 
 def test_range_join_has_no_cap(spark):
