@@ -93,6 +93,21 @@ class ExtractiveModel:
                  "arguments": json.dumps(args)}]
 
 
+class MarkdownModel:
+    """Offline model for parsed documents: writes the elements of the JSON at the
+    end of the prompt as markdown, or the page texts if there are none."""
+
+    def generate(self, prompt: str, max_tokens: int | None = None, temperature: float = TEMPERATURE) -> str:
+        document = json.loads(prompt[prompt.index("\n\n{") + 2:])["document"] or {}
+        pages: dict[int | None, list[str]] = {}
+        for part in document.get("elements") or document.get("pages") or []:
+            text = part.get("content") or part.get("text")
+            if text:
+                prefix = {"title": "# ", "section_header": "## "}.get(part.get("type"), "")
+                pages.setdefault(part["page_num"], []).append(prefix + text)
+        return "\n== page ==\n".join("\n\n".join(texts) for texts in pages.values())
+
+
 def _call_with_retries(fn, retries: int, backoff: float):
     last_error = None
     for attempt in range(retries):

@@ -71,11 +71,24 @@ def _block_scores(q_unit: np.ndarray, block: np.ndarray, cosine: bool):
     return scores
 
 
+def _exact_ranks(dots: np.ndarray, squares: np.ndarray) -> np.ndarray:
+    """Numbers in the order of the cosines of whole-number vectors with one query.
+
+    The square of a cosine is in proportion to dot * dot / square. As a reduced
+    fraction it gives equal cosines the same double.
+    """
+    top, bottom = np.rint(dots).astype(np.int64) ** 2, np.maximum(1, np.rint(squares).astype(np.int64))
+    common = np.gcd(top, bottom)
+    return np.sign(dots) * ((top // common) / (bottom // common))
+
+
 class _Cell:
     """The queries of one cell and what they have found so far."""
 
-    def __init__(self, group: int, ids: np.ndarray, k: np.ndarray, vecs: np.ndarray, threshold: float | None, cosine: bool):
+    def __init__(self, group: int, ids: np.ndarray, k: np.ndarray, vecs: np.ndarray, threshold: float | None,
+                 cosine: bool, whole: bool):
         self.group, self.ids, self.k, self.threshold, self.cosine = group, ids, k, threshold, cosine
+        self.whole = vecs if whole else None
         self.unit = unit_rows(vecs) if cosine else vecs
         self.best = [np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0), np.zeros(0)]
 
@@ -100,13 +113,16 @@ class _Cell:
                 for size in np.unique(k[k < len(some)]):
                     # queries that want equally many are cut together
                     least[k == size] = np.partition(r[k == size], len(some) - size, axis=1)[:, len(some) - size]
-                qi, ci = np.nonzero(r >= least[:, None])
+                qi, ci = np.nonzero(r >= least[:, None] - (self.whole is not None) * 10.0 ** -RANK_DECIMALS * 2)
+                if self.whole is not None:
+                    dots = np.einsum("ij,ij->i", self.whole[q0 + qi], block[ci])
+                    r[qi, ci] = _exact_ranks(dots, np.einsum("ij,ij->i", block, block)[ci])
                 found = [qi + q0, some[ci], s[qi, ci], r[qi, ci]]
                 self.best = list(_topk_merge(*[np.concatenate([a, b]) for a, b in zip(self.best, found)], self.k))
 
 
 def _score_sorted(batches: Iterator[pa.RecordBatch], dim: int, threshold: float | None,
-                  cosine: bool) -> Iterator[pa.RecordBatch]:
+                  cosine: bool, whole: bool) -> Iterator[pa.RecordBatch]:
     """Score rows sorted by cell, each cell's queries before its vectors."""
     place, queries, cell = None, [], None
     for batch in batches:
@@ -127,7 +143,7 @@ def _score_sorted(batches: Iterator[pa.RecordBatch], dim: int, threshold: float
                                 list_matrix(rows.column("query"), dim)))
             elif queries:
                 if cell is None:
-                    cell = _Cell(here[0], *(np.concatenate(x) for x in zip(*queries)), threshold, cosine)
+                    cell = _Cell(here[0], *(np.concatenate(x) for x in zip(*queries)), threshold, cosine, whole)
                 distinct, first = np.unique(ids, return_index=True)
                 yield from cell.score(distinct, list_matrix(rows.column("vec"), dim)[first])
     if cell is not None:
@@ -135,7 +151,7 @@ def _score_sorted(batches: Iterator[pa.RecordBatch], dim: int, threshold: float
 
 
 def score_groups(corpus: DataFrame, queries: DataFrame, dim: int, threshold: float | None = None,
-                 cosine: bool = True) -> DataFrame:
+                 cosine: bool = True, whole: bool = False) -> DataFrame:
     """Candidates of every query among the vectors of its groups.
 
     ``corpus`` has group, id and vec; ``queries`` has group, query_id, k and vec.
@@ -154,7 +170,7 @@ def score_groups(corpus: DataFrame, queries: DataFrame, dim: int, threshold: flo
                     F.lit(None).cast("int").alias("k"), F.lit(None).cast("array<double>").alias("query"), "vec"))
 
     def run(batches):
-        return _score_sorted(batches, dim, threshold, cosine)
+        return _score_sorted(batches, dim, threshold, cosine, whole)
 
     cell = ["group", "bunch", "part"]
     return (asked.union(held).repartition(*cell).sortWithinPartitions(*cell, "is_vector")
@@ -167,15 +183,15 @@ def n_bunches(n_queries: Column, dim: int, query_bytes: int = QUERY_BYTES) -> Co
 
 
 def _one_group(corpus: DataFrame, queries: DataFrame, dim: int, threshold: float | None, cosine: bool,
-               query_bytes: int) -> DataFrame:
+               query_bytes: int, whole: bool = False) -> DataFrame:
     """Candidates of every query in the whole corpus, which has as many parts as partitions."""
     sizes = {"group": F.lit(0), "parts": F.lit(max(1, corpus.rdd.getNumPartitions())),
              "bunches": n_bunches(F.lit(queries.count()), dim, query_bytes)}
-    return score_groups(corpus.select("id", "vec").withColumns(sizes), queries.withColumns(sizes), dim, threshold, cosine)
+    return score_groups(corpus.select("id", "vec").withColumns(sizes), queries.withColumns(sizes), dim, threshold, cosine, whole)
 
 
 def knn(corpus: DataFrame, queries: DataFrame, k: int | str, dim: int = EMBEDDING_DIM,
-        query_bytes: int = QUERY_BYTES, cosine: bool = True) -> DataFrame:
+        query_bytes: int = QUERY_BYTES, cosine: bool = True, whole: bool = False) -> DataFrame:
     """Exact top-k: (query_id, rank, id, score).
 
     ``corpus`` has ``id`` and ``vec``, ``queries`` has ``query_id`` and
@@ -183,10 +199,11 @@ def knn(corpus: DataFrame, queries: DataFrame, k: int | str, dim: int = EMBEDDIN
     ``k`` is a number for all queries or the name of a column of ``queries``.
     Rows of the corpus equal in id are treated as copies. The score is the
     cosine, or the plain dot product in double when ``cosine`` is false
-    (for vectors that are already unit length).
+    (for vectors that are already unit length). Vectors of ``whole`` numbers
+    have their cosines compared exactly instead of to 12 decimals.
     """
     wanted = queries.select("query_id", "vec", (F.col(k) if isinstance(k, str) else F.lit(k)).alias("k"))
-    found = _one_group(corpus, wanted, dim, None, cosine, query_bytes)
+    found = _one_group(corpus, wanted, dim, None, cosine, query_bytes, whole)
     if isinstance(k, str):
         return rank_candidates(found.join(wanted.select("query_id", "k"), "query_id"), F.col("k")).drop("group")
     return rank_candidates(found, F.lit(k)).drop("group")

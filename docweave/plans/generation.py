@@ -3,14 +3,18 @@ and catalog functions as tools."""
 
 from __future__ import annotations
 
+import datetime as dt
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.operators import agent_log, agent_run, evaluation, generation, retrieval, tools
+from docweave.operators import agent_log, agent_run, evaluation, function_tools, generation, judging, retrieval
+from docweave.operators.function_tools import FunctionTool
 from docweave.plans import retrieval as retrieval_jobs
 from docweave.plans.agent import offline_agent_model
 from docweave.session import new_run_dir
-from docweave.sources.tables import read_table, write_table
+from docweave.sources.tables import once_per_key, read_table, write_table
 
 
 def answer_questions(spark: SparkSession, data_dir: str, model=None, k: int = 4) -> DataFrame:
@@ -69,54 +73,54 @@ def evaluate_agent(spark: SparkSession, data_dir: str, model=None, max_iter: int
     return evaluation.mean_by_scorer(spark.read.parquet(f"{out}/scores"))
 
 
-def default_tool_registry() -> tools.ToolRegistry:
-    """Catalog functions offered to the agent. Tool names use '__' for '.'.
+def _preview(text: str, n: int) -> str:
+    if n < 0:
+        raise ValueError("n must not be negative")
+    return text[:n] + "..."
 
-    The code interpreter and web lookup are not offered; calls to them come
-    back as unknown-tool errors.
-    """
-    return (tools.ToolRegistry()
-            .add(tools.FunctionTool("kb__file_name", ("path",)))
-            .add(tools.FunctionTool("kb__preview", ("text",))))
 
+def _days_between(start: str, end: str) -> int:
+    for text in (start, end):
+        if not re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", text):
+            raise ValueError(f"{text!r} is not written YYYY-MM-DD")
+    return (dt.date.fromisoformat(end) - dt.date.fromisoformat(start)).days
 
-_TOOL_BODIES = {
-    "file_name": ("path STRING", "substring_index(path, '/', -1)"),
-    "preview": ("text STRING", "concat(substring(text, 1, 150), '...')"),
-}
 
+# Catalog functions that the agent may call.
+FUNCTION_TOOLS = [
+    FunctionTool("kb.docs.source_name", {"path": str}, lambda path: path.rpartition("/")[2]),
+    FunctionTool("kb.text.preview", {"text": str, "n": int}, _preview),
+    FunctionTool("kb.dates.days_between", {"start": str, "end": str}, _days_between),
+]
 
-def register_catalog_functions(spark: SparkSession) -> bool:
-    """Register the SQL functions behind the default tools in schema ``kb``.
 
-    Returns False when the catalog cannot create the schema (for example a
-    read-only warehouse); the functions are then registered as temporary
-    functions ``kb_<name>`` of the session instead.
-    """
-    try:
-        spark.sql("CREATE DATABASE IF NOT EXISTS kb")
-        for name, (params, body) in _TOOL_BODIES.items():
-            spark.sql(f"CREATE OR REPLACE FUNCTION kb.{name}({params}) RETURNS STRING RETURN {body}")
-        return True
-    except Exception:
-        for name, (params, body) in _TOOL_BODIES.items():
-            spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION kb_{name}({params}) RETURNS STRING RETURN {body}")
-        return False
+def run_function_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the agent's calls to catalog functions: each result, or its error as text."""
+    function_tools.register(spark, FUNCTION_TOOLS)
+    calls = once_per_key(read_table(spark, data_dir, "function_calls"), "call_no")
+    return function_tools.run_function_calls(calls, FUNCTION_TOOLS).select("call_no", "request_id", "status", "result", "error")
 
 
 def catalog_function_tools(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run every logged call to a tool other than the search tool as a
-    catalog function call, returning errors as text."""
-    in_catalog = register_catalog_functions(spark)
-    registry = tools.ToolRegistry()
-    for tool in default_tool_registry().tools.values():
-        sql_name = None if in_catalog else tool.function.replace(".", "_")
-        registry.add(tools.FunctionTool(tool.name, tool.params, tool.returns, sql_name))
-    calls = (read_table(spark, data_dir, "agent_items")
-             .filter((F.col("type") == "function_call")
-                     & ~F.coalesce(F.col("name") == agent_log.SEARCH_TOOL, F.lit(False)))
-             .dropDuplicates(["item_id"]))
-    return tools.run_function_calls(calls, registry)
+    """The agent's calls to catalog functions with the text the model gets back for each."""
+    function_tools.register(spark, FUNCTION_TOOLS)
+    calls = once_per_key(read_table(spark, data_dir, "function_calls"), "call_no")
+    done = function_tools.run_function_calls(calls, FUNCTION_TOOLS)
+    return done.select("request_id", "call_no", "name", F.replace("name", F.lit("__"), F.lit(".")).alias("function"),
+                       F.coalesce("result", F.concat(F.lit("Error: "), "error")).alias("output"),
+                       (F.col("status") != "ok").alias("is_error"))
+
+
+def judge_answers(spark: SparkSession, data_dir: str, judge=None) -> DataFrame:
+    """A model's verdict on every served answer: relevant to its question, and safe.
+
+    Verdicts are written once; the share of 'yes' per scorer is written beside them."""
+    answers = once_per_key(read_table(spark, data_dir, "answer_log"), "answer_id")
+    out = new_run_dir(spark, "judge_answers")
+    write_table(judging.judge_answers(answers, judge), f"{out}/verdicts")
+    verdicts = spark.read.parquet(f"{out}/verdicts")
+    write_table(judging.share_of_yes(verdicts), f"{out}/report")
+    return verdicts
 
 
 def summarize_answers_by_session(answers: DataFrame, questions: DataFrame,

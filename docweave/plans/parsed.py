@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from docweave.operators import generation, page_search
 from docweave.session import new_run_dir
 from docweave.sources import parsed
 from docweave.sources.tables import read_table, write_table
@@ -35,6 +37,31 @@ def clean_markdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+MARKDOWN_INSTRUCTION = """Write the parsed document below as readable markdown. Keep all headers, tables and captions.
+Separate pages by a line with '== page =='. Reply with the markdown alone, without JSON or code blocks.
+
+"""
+
+
+def clean_markdown_with_model(spark: SparkSession, data_dir: str, model=None, retries: int = generation.RETRIES,
+                              backoff: float = 0.5) -> DataFrame:
+    """Markdown of each parsed document as a model writes it, or the error of its call.
+
+    The model sees each whole parse once; its replies are written once as a table."""
+    docs = parsed.with_text_to_clean(current_parses(spark, data_dir)).select(
+        "path", parsed.markdown_prompt(F.col("parsed_content"), MARKDOWN_INSTRUCTION).alias("prompt"))
+    path = new_run_dir(spark, "clean_markdown_with_model")
+    replies = generation.llm_query(docs, "prompt", model or generation.MarkdownModel(), max_tokens=None, retries=retries,
+                                   backoff=backoff, out="clean_markdown_text")
+    write_table(replies.select("path", "clean_markdown_text", "error"), path)
+    return spark.read.parquet(path)
+
+
+def chunk_pdf_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chunks of every page of the parsed PDFs, so that answers can cite file and page."""
+    return page_search.chunk_parsed_pages(current_parses(spark, data_dir))
+
+
 # Reference SQL (DuckDB dialect).
 
 _CURRENT_SQL = """
@@ -83,7 +110,6 @@ def parse_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse the current version of every visible landing file of a
     supported type into pages and elements; failures keep an error. The
     parse is written once as a table."""
-    from pyspark.sql import functions as F
 
     from docweave.operators.parsing import parse_documents as parse
     from docweave.plans.landing import files_table
@@ -102,7 +128,6 @@ def reparse_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     versions without a good parse, with their latest parse and a status:
     'not_parsed' (no parse), 'stale' (parsed version older than the file's) or
     'failed' (the current version's parse has an error)."""
-    from pyspark.sql import functions as F
 
     from docweave.plans.landing import files_table
     from docweave.sources import landing

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from docweave.operators import retrieval, similarity
+from docweave.operators import page_search, relevance, retrieval, similarity
+from docweave.sources.parsed import current_parses
 from docweave.sources.tables import read_table
 
 FOLDER_PREFIX = "/mnt/landing/kb/policies/"
@@ -99,6 +100,26 @@ def retrieve_offline(spark: SparkSession, data_dir: str, k: int = 4) -> DataFram
     return retrieval.with_text(hits, chunks).select("query_id", "rank", "id", "path", "chunk", "score")
 
 
+def score_retrieval(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame:
+    """How many of each question's relevant chunks are among its k hits, and how high."""
+    _, questions = _tables(spark, data_dir)
+    labels = relevance.holding_labels(read_table(spark, data_dir, "relevance_labels"))
+    return relevance.score_hits(knn_exact(spark, data_dir, k), labels, questions)
+
+
+def tune_threshold(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """Right and wrong hits and refusals of the search tool at 21 thresholds."""
+    _, questions = _tables(spark, data_dir)
+    labels = relevance.holding_labels(read_table(spark, data_dir, "relevance_labels"))
+    return relevance.sweep_thresholds(knn_exact(spark, data_dir, k), labels, questions)
+
+
+def search_pdf_pages(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
+    """The k page chunks of the parsed PDFs that match each question best, with file and page."""
+    chunks = page_search.chunk_parsed_pages(current_parses(read_table(spark, data_dir, "parsed_docs")))
+    return page_search.search_pages(read_table(spark, data_dir, "questions"), chunks, k)
+
+
 # Reference SQL (DuckDB dialect). Ties are ranked on the score rounded to 12
 # decimals, then id, as the jobs do.
 _WS = "\\s\\x1c-\\x1f\\x85\\xa0\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}"
@@ -213,3 +234,31 @@ SELECT query_id, question,
        || 'Question:' || chr(10) || question || chr(10) || chr(10) || 'Answer:' AS prompt
 FROM questions LEFT JOIN ctx USING (query_id) WHERE question IS NOT NULL
 """
+
+_LABELS_SQL = _SCORES_SQL + """
+, d AS (SELECT DISTINCT ON (label_id) * FROM relevance_labels),
+held AS (SELECT DISTINCT ON (query_id, chunk_id) query_id, chunk_id AS id, relevant FROM d WHERE relevant IS NOT NULL
+         ORDER BY query_id, chunk_id, labeled_at DESC, label_id DESC),
+l AS (SELECT * FROM held WHERE query_id IN (SELECT query_id FROM questions))
+"""
+
+SCORE_RETRIEVAL_SQL = _LABELS_SQL + """
+SELECT l.query_id, count(*) AS n_relevant, count(r.rank) AS n_found, count(r.rank) / count(*) AS recall,
+       min(r.rank) AS first_rank, coalesce(1 / min(r.rank), 0.0) AS reciprocal_rank
+FROM l LEFT JOIN r ON r.query_id = l.query_id AND r.id = l.id AND r.rank <= 4 WHERE relevant GROUP BY l.query_id
+"""
+
+TUNE_THRESHOLD_SQL = _LABELS_SQL + """
+, t AS (SELECT i / 20 AS threshold FROM range(21) x(i)),
+q2 AS (SELECT query_id, bool_or(relevant) AS answerable FROM l GROUP BY query_id),
+h AS (SELECT r.query_id, r.score, coalesce(l.relevant, false) AS ok
+      FROM r JOIN q2 USING (query_id) LEFT JOIN l ON l.query_id = r.query_id AND l.id = r.id WHERE r.rank <= 3)
+SELECT threshold, n_kept, n_right, n_right / nullif(n_kept, 0) AS precision, n_refused, n_refused_wrongly FROM (
+SELECT threshold,
+       (SELECT count(*) FROM h WHERE score >= threshold) AS n_kept,
+       (SELECT count(*) FROM h WHERE score >= threshold AND ok) AS n_right,
+       (SELECT count(*) FROM q2 WHERE NOT EXISTS (FROM h WHERE h.query_id = q2.query_id AND score >= threshold)) AS n_refused,
+       (SELECT count(*) FROM q2 WHERE answerable
+          AND NOT EXISTS (FROM h WHERE h.query_id = q2.query_id AND score >= threshold)) AS n_refused_wrongly
+FROM t)
+"""

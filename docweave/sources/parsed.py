@@ -104,3 +104,16 @@ def clean_markdown(current: DataFrame) -> DataFrame:
             .filter(F.col("parsed_content.error").isNull() & (F.size(elements) > 0))
             .select("path", ordered_elements(elements).alias("ordered"))
             .select("path", markdown_text(F.col("ordered")).alias("clean_markdown_text")))
+
+
+def markdown_prompt(content: Column, instruction: str) -> Column:
+    """``instruction``, then the whole parse as one JSON object with its field
+    names; nulls are written out, so that it reads back to the same parse."""
+    return F.concat(F.lit(instruction), F.to_json(content, {"ignoreNullFields": "false"}))
+
+
+def with_text_to_clean(current: DataFrame) -> DataFrame:
+    """Successful parses with at least one page or element."""
+    document = F.col("parsed_content.document")
+    return current.filter(F.col("parsed_content.error").isNull()
+                          & ((F.size(document["pages"]) > 0) | (F.size(document["elements"]) > 0)))

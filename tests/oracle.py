@@ -9,7 +9,7 @@ import os
 import duckdb
 
 TABLES = ["doc_files", "parsed_docs", "chunk_vectors", "questions", "agent_requests",
-          "agent_items", "eval_cases", "agent_steps", "answer_log", "index_log"]
+          "agent_items", "eval_cases", "agent_steps", "answer_log", "index_log", "relevance_labels"]
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

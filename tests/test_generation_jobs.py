@@ -1,9 +1,8 @@
-import json
 import tempfile
 
 import numpy as np
 
-from docweave.operators import evaluation, tools
+from docweave.operators import evaluation
 from docweave.operators.parsing import OfflineParser
 from docweave.plans import generation as jobs
 from docweave.plans import index as index_jobs
@@ -62,22 +61,6 @@ def test_evaluate_agent_runs(spark, tiny):
     assert set(got) == {"relevance_to_query", "correctness", "safety"}
 
 
-def test_catalog_function_tools(spark):
-    jobs.register_catalog_functions(spark)
-    registry = jobs.default_tool_registry()
-    # made-up calls for the test
-    calls = spark.createDataFrame([
-        (1, "a", "kb__file_name", json.dumps({"path": "/kb/x/Report 1.md"})),
-        (1, "b", "kb__file_name", "{not json"),
-        (1, "c", "kb__file_name", json.dumps({"other": 1})),
-        (2, "d", "system__ai__python_exec", json.dumps({"code": "print(1)"})),
-    ], "request_id bigint, call_id string, name string, arguments string")
-    out = {r.call_id: (r.output, r.is_error) for r in tools.run_function_calls(calls, registry).collect()}
-    assert out == {"a": ("Report 1.md", False), "b": ("Error: bad_json", True),
-                   "c": ("Error: missing_argument", True),
-                   "d": ("Error: unknown tool system__ai__python_exec", True)}
-
-
 def test_list_balance_and_recall(spark, sf001):
     ids, x, c, best = kmeans(indexable_vectors(sf001))
     got = {r.list_id: r for r in index_jobs.ivf_list_balance(spark, sf001).collect()}
