@@ -90,17 +90,15 @@ def ivf_recall_at_k(spark: SparkSession, data_dir: str, k: int = 4) -> DataFrame
             .withColumn("recall", F.col("n_found") / F.col("n_exact")))
 
 
-def approx_knn(spark: SparkSession, data_dir: str, k: int = 10, probe_share: float = 0.25) -> DataFrame:
-    """Approximate top-10 by IVF, probing a quarter of the lists; scores are
-    exact cosines of the returned pairs."""
-    chunks, vecs, centroids, sizes = train_from(spark, data_dir)
-    nprobe = max(1, int(np.ceil(len(centroids) * probe_share)))
-    postings = ivf.assign(vecs, centroids)
-    questions = read_table(spark, data_dir, "questions")
+def approx_knn(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Approximate top-10 by a two-level inverted file; scores are exact
+    cosines of the returned pairs."""
+    _, vecs, centroids, sizes = train_from(spark, data_dir)
+    questions = retrieval.stored_queries(read_table(spark, data_dir, "questions"))
     # only lists that hold vectors are worth probing
     filled = ivf.centroids_frame(spark, centroids, sizes).filter(F.col("size") > 0)
-    hits = ivf.search(retrieval.stored_queries(questions), filled, postings, k,
-                      min(nprobe, int((sizes > 0).sum())))
+    probes = ivf.probe_two_levels(questions, filled, ivf.n_probes(int((sizes > 0).sum())))
+    hits = ivf.search(questions, filled, ivf.assign(vecs, centroids), k, probes=probes)
     return hits.select("query_id", "rank", "id", "score")
 
 
@@ -235,8 +233,10 @@ def build_index_from_files(spark: SparkSession, data_dir: str) -> DataFrame:
     current = landing.current_versions(checked, extra=["ext", "reason_rank"])
     own = parse_documents(current.filter((F.col("reason_rank") == 0) & (F.col("ext") != "pdf")))
     hosted = parsed.current_parses(read_table(spark, data_dir, "parsed_docs"))
-    usable_pdfs = current.filter((F.col("reason_rank") == 0) & (F.col("ext") == "pdf")).select("path")
-    write_table(own.unionByName(hosted.join(usable_pdfs, "path", "left_semi")), f"{out}/parsed")
+    # an older parse does not stand in for a PDF that has changed since; reparse_backlog lists such files
+    pdfs = current.filter((F.col("reason_rank") == 0) & (F.col("ext") == "pdf"))
+    fresh = (hosted["path"] == pdfs["path"]) & (hosted["modification_time"] >= pdfs["modification_time"])
+    write_table(own.unionByName(hosted.join(pdfs, fresh, "left_semi")), f"{out}/parsed")
     write_table(parsed.clean_markdown(spark.read.parquet(f"{out}/parsed")), f"{out}/clean")
     clean = spark.read.parquet(f"{out}/clean")
     chunks = chunking.assign_chunk_ids(

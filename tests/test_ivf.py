@@ -139,3 +139,25 @@ def test_centroid_waves_equal_single_broadcast(spark, sf001, monkeypatch):
     p2 = {r.id: r.list_id for r in ivf.assign(vecs, c2).collect()}
     assert np.allclose(c1, c2, atol=1e-9) and (s1 == s2).all()
     assert p1 == p2
+
+
+def test_recall_holds_while_the_share_of_lists_falls(spark):
+    from docweave.operators import similarity
+
+    # made-up vectors around topics; the larger corpus has more topics
+    rng, shares = np.random.default_rng(7), []
+    for n in (600, 12_000):
+        topics = rng.normal(size=(n // 60, 32))
+        x = topics[rng.integers(len(topics), size=n)] + 0.6 * rng.normal(size=(n, 32))
+        asked = topics[rng.integers(len(topics), size=60)] + 0.6 * rng.normal(size=(60, 32))
+        vecs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "id bigint, vec array<double>")
+        queries = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(asked)], "query_id bigint, vec array<double>")
+        centroids, sizes = ivf.train(vecs, nlist_for(n), rounds=4, dim=32)
+        filled = ivf.centroids_frame(spark, centroids, sizes).filter("size > 0")
+        n_lists = int((sizes > 0).sum())
+        probes = ivf.probe_two_levels(queries, filled, ivf.n_probes(n_lists))
+        found = ivf.search(queries, filled, ivf.assign(vecs, centroids, 32), 10, dim=32, probes=probes)
+        exact = similarity.knn(vecs, queries, 10, dim=32)
+        assert exact.join(found, ["query_id", "id"]).count() >= 0.9 * exact.count()
+        shares.append(ivf.n_probes(n_lists) / n_lists)
+    assert shares[1] < shares[0] / 2
