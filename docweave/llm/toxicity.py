@@ -29,8 +29,9 @@ GAPS = SPACES | byte_set(*b".,;:!?\"()*#&$%")
 BITS, BEGINNINGS = 20, (5, 7, 9)
 #: Features of the classifier, and by how many standard errors each must set positives apart.
 N_FEATURES, CLEAR = 1024, 4.0
-#: The classifier is fitted on at most so many positives and as many unlabelled
-#: rows, spread evenly by a hash of their id. Feature counts use all rows.
+#: At most so many confirmed positives are learned from, and the classifier is fitted on
+#: as many unlabelled rows, both spread evenly by a hash of their id. How many documents
+#: hold a feature is counted over all rows.
 MAX_TRAINING_ROWS = 10_000
 
 
@@ -182,7 +183,9 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, training: Column, id_col:
     if prior is None:
         seen = known.filter(training).agg(F.count("toxic"), F.count_if("toxic")).first()
         prior = (seen[1] + 1) / (seen[0] + 2)
-    model = train(rows.filter(training).join(known, "id", "left"), F.col("toxic"), prior)
+    # few enough ids to be sent to every task, so that no text is shuffled
+    confirmed = known.filter(training & F.col("toxic")).orderBy(F.xxhash64("id"), "id").limit(MAX_TRAINING_ROWS).select("id", "toxic")
+    model = train(rows.filter(training).join(F.broadcast(confirmed), "id", "left"), F.col("toxic"), prior)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.arrow_udf("double")
