@@ -13,7 +13,8 @@ lost executor cost at most one round.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -82,12 +83,17 @@ def _next_seq(produced: DataFrame) -> DataFrame:
 
 def run_agent(requests: DataFrame, chunks: DataFrame, work_dir: str, model=None,
               max_iter: int = MAX_ITER, system_prompt: str = agent_log.DEFAULT_SYSTEM_PROMPT,
-              limit_message: str = LIMIT_MESSAGE, corpus: DataFrame | None = None) -> DataFrame:
+              limit_message: str = LIMIT_MESSAGE, corpus: DataFrame | None = None,
+              done: frozenset[int] = frozenset(), publish: Callable[[int], None] = lambda step: None) -> DataFrame:
     """Run the agent on every request; returns the produced items
     ``(request_id, seq, type, role, content, name, call_id, arguments, step)``
     with seq from 0 per request. A request whose input already ends with an
     assistant message produces nothing. The search corpus is embedded once
-    per run (or passed in as ``corpus``), not once per round."""
+    per run (or passed in as ``corpus``), not once per round.
+
+    ``publish`` is called with each step once its items are written. A run that
+    broke off goes on from the steps in ``done``, whose items it reads again;
+    the limit message counts as step ``max_iter``."""
     spark = requests.sparkSession
     model = model or ExtractiveModel()
     if corpus is None:
@@ -98,38 +104,42 @@ def run_agent(requests: DataFrame, chunks: DataFrame, work_dir: str, model=None,
     produced = spark.createDataFrame([], ITEM_SCHEMA + ", step int")
     step_fn = _model_step_fn(model)
     for step in range(max_iter):
-        last = _last_items(history, produced)
-        open_ = last.filter(~_is_answer(F.col("type"), F.col("role")))
-        is_tool = F.coalesce(F.col("type") == "function_call", F.lit(False))
-        # one small action: how many conversations wait for tools, how many for the model
-        counts = {bool(r[0]): r[1] for r in open_.groupBy(is_tool).count().collect()}
-        if not counts:
-            break
-        tool_ids = open_.filter(is_tool).select("request_id")
-        model_ids = open_.filter(~is_tool).select("request_id")
-        bases = _next_seq(produced)
-        parts = []
-        if counts.get(True):
-            parts.append(_tool_step(produced, tool_ids, bases, chunks, corpus))
-        if counts.get(False):
-            parts.append(_model_step(history, produced, model_ids, bases, step_fn))
-        new = parts[0]
-        for p in parts[1:]:
-            new = new.unionByName(p)
-        write_table(new.withColumn("step", F.lit(step)), f"{work_dir}/round={step}")
+        if step not in done:
+            new = _next_items(history, produced, chunks, corpus, step_fn)
+            if new is None:
+                break
+            write_table(new.withColumn("step", F.lit(step)), f"{work_dir}/round={step}")
+            publish(step)
         written = spark.read.parquet(f"{work_dir}/round={step}").select(*ITEM_COLUMNS, "step")
         produced = produced.unionByName(written)
-    last = _last_items(history, produced)
-    unfinished = last.filter(~_is_answer(F.col("type"), F.col("role"))).select("request_id")
-    limit = (unfinished.join(_next_seq(produced), "request_id", "left")
-             .select("request_id", F.coalesce("base", F.lit(0)).cast("int").alias("seq"),
-                     F.lit("message").alias("type"), F.lit("assistant").alias("role"),
-                     F.lit(limit_message).alias("content"), _null().alias("name"), _null().alias("call_id"),
-                     _null().alias("arguments"), F.lit(max_iter).alias("step")))
-    write_table(limit, f"{work_dir}/round=limit")
+    if max_iter not in done:
+        last = _last_items(history, produced)
+        unfinished = last.filter(~_is_answer(F.col("type"), F.col("role"))).select("request_id")
+        limit = (unfinished.join(_next_seq(produced), "request_id", "left")
+                 .select("request_id", F.coalesce("base", F.lit(0)).cast("int").alias("seq"),
+                         F.lit("message").alias("type"), F.lit("assistant").alias("role"),
+                         F.lit(limit_message).alias("content"), _null().alias("name"), _null().alias("call_id"),
+                         _null().alias("arguments"), F.lit(max_iter).alias("step")))
+        write_table(limit, f"{work_dir}/round=limit")
+        publish(max_iter)
     return produced.unionByName(spark.read.parquet(f"{work_dir}/round=limit").select(*ITEM_COLUMNS, "step"))
 
 
+def _next_items(history: DataFrame, produced: DataFrame, chunks: DataFrame, corpus: DataFrame, step_fn) -> DataFrame | None:
+    """The next items of every open conversation, or None if all are closed."""
+    last = _last_items(history, produced)
+    open_ = last.filter(~_is_answer(F.col("type"), F.col("role")))
+    is_tool = F.coalesce(F.col("type") == "function_call", F.lit(False))
+    # one small action: how many conversations wait for tools, how many for the model
+    counts = {bool(r[0]): r[1] for r in open_.groupBy(is_tool).count().collect()}
+    bases, parts = _next_seq(produced), []
+    if counts.get(True):
+        parts.append(_tool_step(produced, open_.filter(is_tool).select("request_id"), bases, chunks, corpus))
+    if counts.get(False):
+        parts.append(_model_step(history, produced, open_.filter(~is_tool).select("request_id"), bases, step_fn))
+    return reduce(DataFrame.unionByName, parts) if parts else None
+
+
 def _tool_step(produced: DataFrame, tool_ids: DataFrame, bases: DataFrame, chunks: DataFrame,
                corpus: DataFrame) -> DataFrame:
     """Output items of every pending call of the given conversations."""

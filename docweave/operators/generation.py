@@ -16,6 +16,7 @@ import hashlib
 import json
 import re
 import time
+import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -93,6 +94,19 @@ class ExtractiveModel:
                  "arguments": json.dumps(args)}]
 
 
+class SearchOnceModel:
+    """Offline agent: searches with the user's last question and answers with what the search returned."""
+
+    def step(self, messages: list[dict]) -> list[dict]:
+        if messages and messages[-1].get("type") == "function_call_output":
+            return [{"type": "message", "role": "assistant", "content": messages[-1].get("content")}]
+        asked = [m["content"] for m in messages if m.get("role") == "user" and (m.get("content") or "").strip()]
+        if not asked:
+            return [{"type": "message", "role": "assistant", "content": "No question."}]
+        return [{"type": "function_call", "name": "search_documents", "call_id": f"call_{uuid.uuid4().hex}",
+                 "arguments": json.dumps({"query": asked[-1]})}]
+
+
 class MarkdownModel:
     """Offline model for parsed documents: writes the elements of the JSON at the
     end of the prompt as markdown, or the page texts if there are none."""
