@@ -70,7 +70,7 @@ def shingle_sets(docs: DataFrame, wanted: DataFrame, id_col: str, text_col: str,
 
     id_key, text_key = row_keys(docs, id_col, text_col)
     return (docs.join(wanted, (id_key == wanted["id_key"]) & (text_key == wanted["text_key"]))
-            .select("set_id", docs[text_col]).mapInArrow(expand, "set_id bigint, items array<bigint>, bits array<bigint>"))
+            .select(wanted["set_id"], docs[text_col]).mapInArrow(expand, "set_id bigint, items array<bigint>, bits array<bigint>"))
 
 
 def unlike_bits(left: str, right: str) -> Column:

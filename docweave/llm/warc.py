@@ -143,7 +143,9 @@ def read_records(spark: SparkSession, path: str, selected: DataFrame) -> DataFra
     payload_length, payload_digest and payload (null for revisits).
     """
     files = (spark.read.format("binaryFile").load(f"{path}/archives")
-             .select("archive", F.regexp_replace("path", "^file:/+", "file:///").alias("file")))
+             .select(F.regexp_extract("path", "archive=([0-9]+)", 1).try_cast("int").alias("archive"),
+                     F.regexp_replace("path", "^file:/+", "file:///").alias("file")))
     places = selected.select("archive", "offset", "length").join(files, "archive").select("file", "offset", "length")
-    return (places.repartition("file").sortWithinPartitions("file", "offset")
+    # a task for each archive: index rows are too small to tell how much there is to read
+    return (places.repartition(max(1, files.count()), "file").sortWithinPartitions("file", "offset")
             .mapInArrow(read_ranges, RECORD_SCHEMA))

@@ -29,7 +29,8 @@ def test_archives_round_trip(spark):
 
 def test_empty_archive(spark):
     path = new_run_dir(spark, "archive_test")
-    assert warc.write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), path).count() == 0
+    index = warc.write_archives(spark.createDataFrame([], "page_id bigint, url string, html string"), path)
+    assert index.count() == 0 == warc.read_records(spark, path, index).count()
 
 
 def test_neighbours_find_nine_in_ten_and_break_ties(spark):

@@ -5,6 +5,7 @@ import os
 import random
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,14 @@ def test_one_row_of_each_group_stays(spark):
         [*rows[:2], *rows[4:7], *rows[8:]], key=str)
 
 
+def test_near_duplicates_take_any_further_columns(spark):
+    names = ["set_id", "id", "id_key", "text_key", "bands", "n_shingles", "root", "band", "doc", "items"]
+    rows = [(1, BASE, *names), (2, BASE, *names), (3, BASE.replace("w5x", "v5x", 1), *names), (4, "other text", *names)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, " + ", ".join(f"{n} string" for n in names))
+    kept = near_dedup.drop_near_duplicates(table)
+    assert kept.columns == table.columns and sorted(r["doc_id"] for r in kept.collect()) == [1, 4]
+
+
 def test_links_between_edited_copies_are_all_found(spark):
     # made-up copies of one text with random edits: most are near the threshold, some are linked by others only
     rng, width, percent = random.Random(5), 3, 85
@@ -162,7 +171,9 @@ def test_plan_is_close_to_the_least_number_of_sequences():
     histogram = {n: 40 + n % 7 for n in range(1, 2049)}
     plan = packing.make_plan(histogram)
     needed = sum(n * c for n, c in histogram.items()) / packing.CAPACITY
-    assert needed <= plan[:, 2].max() + 1
+    last = {(n, first): after for n, first, after in zip(plan[:, 0], plan[:, 1], np.append(plan[1:, 1], 0))}
+    sequences = max(row[2] + (last[row[0], row[1]] or histogram[row[0]]) - row[1] for row in plan.tolist())
+    assert needed <= sequences <= 1.01 * needed
     ends = {}
     for n in histogram:  # as many places as pieces
         rows = plan[plan[:, 0] == n]
