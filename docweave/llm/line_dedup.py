@@ -1,115 +1,117 @@
 """Remove passages of several lines that repeat across documents.
 
-Lines that occur once in the corpus separate passages; blank lines do not. Runs of repeated lines
-are cut into chunks at boundaries that depend on the lines themselves: where a
-rolling hash over two line hashes says so, or where two neighbours differ in
-how often they occur. A passage is therefore cut alike wherever it stands.
-Chunks are grouped by their bytes; the first place keeps its chunk, and later
-ones lose theirs if the repeated lines in a row make up a passage.
+A rolling hash runs over every two neighbouring lines; blank lines do not count.
+Where its value occurs at one place of the corpus only, no repeated passage goes
+on, so a chunk ends there. These boundaries depend on nothing but the lines
+themselves: a passage is found alike whatever stands before or after it. The
+bytes behind equal values are compared. The first place keeps its lines, and
+later ones lose theirs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from docweave.llm.common import has_words, row_keys, staged
 
 KEY = ["id_key", "text_key"]
-#: One boundary in so many lines of a run, on average, comes from the rolling hash.
-SPREAD = 4
-#: A repeated passage has at least so many lines, or so many words in one line.
-MIN_LINES, MIN_WORDS = 2, 50
-
-
-def lines_of(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row per line that is not blank: its document's keys, its place ``at``
-    and its number ``n`` among these lines, which tells neighbours."""
-    numbered = F.transform(F.split(docs[text_col], "\n"), lambda line, at: F.struct(at.alias("at"), line.alias("line")))
-    split = docs.select(F.struct(F.col(id_col)).alias("doc"), *row_keys(docs, id_col, text_col),
-                        F.filter(numbered, lambda x: has_words(x["line"])).alias("lines"))
-    return (split.select("doc", *KEY, F.posexplode("lines").alias("n", "place"))
-            .select("doc", *KEY, "n", "place.at", "place.line").withColumn("line_hash", F.xxhash64("line")))
-
-
-def repeated_chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Chunks of repeated lines: document keys, first and last line (by place, and by number
-    among the lines that are not blank), text, and whether an equal chunk stands earlier (by document id, then place)."""
-    lines = lines_of(docs, id_col, text_col)
-    counts = staged(lines.groupBy("line_hash").count().filter("count > 1"), "repeated_lines")
-    runs = Window.partitionBy(*KEY).orderBy("n")
-    joined = (lines.join(counts, "line_hash")
-              .select(F.struct("doc", *KEY).alias("place"), *KEY, "n", "at", "line", "line_hash", "count"))
-    starts = (F.lag("n").over(runs).isNull() | (F.lag("n").over(runs) < F.col("n") - 1)
-              | (F.lag("count").over(runs) != F.col("count"))
-              | (F.pmod(F.xxhash64(F.lag("line_hash").over(runs), "line_hash"), F.lit(SPREAD)) == 0))
-    # rows equal in id and text are one document: each of its lines counts once
-    once = joined.dropDuplicates([*KEY, "at"])
-    chunks = (once.withColumn("starts", starts.cast("int"))
-              .withColumn("chunk", F.sum("starts").over(runs))
-              .groupBy(*KEY, "chunk").agg(
-                  F.first("place").alias("place"), F.min("at").alias("first"), F.max("at").alias("last"),
-                  F.min("n").alias("first_n"), F.max("n").alias("last_n"),
-                  F.array_sort(F.collect_list(F.struct("at", "line"))).alias("lines"))
-              .withColumn("text", F.array_join("lines.line", "\n")).drop("lines", "chunk"))
-    chunks = staged(chunks, "line_chunks")
-    # grouping by the text itself compares every byte; sums are merged before the shuffle
-    keepers = (chunks.groupBy("text").agg(F.count("*").alias("places"),
-                                          F.min(F.struct("place", "first")).alias("keeper"))
-               .filter("places > 1").select(F.col("text").alias("same_text"), "keeper"))
-    same = (F.xxhash64("text") == F.xxhash64("same_text")) & (F.col("text") == F.col("same_text"))
-    return (chunks.join(keepers, same)
-            .select(*KEY, "first", "last", "first_n", "last_n", "text", (F.struct("place", "first") != F.col("keeper")).alias("repeats")))
-
-
-def repeated_passages(chunks: DataFrame) -> DataFrame:
-    """Neighbouring repeats joined into passages (first and last line), short ones left out."""
-    order = Window.partitionBy(*KEY).orderBy("first")
-    words = F.size(F.split("text", r"\s+"))
-    return (chunks.filter("repeats")
-            .withColumn("starts", F.coalesce(F.lag("last_n").over(order) < F.col("first_n") - 1, F.lit(True)).cast("int"))
-            .withColumn("passage", F.sum("starts").over(order))
-            .groupBy(*KEY, "passage").agg(F.min("first").alias("first"), F.max("last").alias("last"),
-                                          F.sum(F.col("last_n") - F.col("first_n") + 1).alias("n_lines"),
-                                          F.sum(words).alias("n_words"))
-            .filter((F.col("n_lines") >= MIN_LINES) | (F.col("n_words") >= MIN_WORDS))
-            .drop("passage", "n_lines", "n_words"))
+#: A single line is a passage of its own if it has at least so many words.
+MIN_WORDS = 50
+#: Marks that make up more than this share of all places are joined by broadcast.
+#: There are fewer than ``1 / HOT`` of them.
+HOT = 1e-4
+
+
+def line_marks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """The hash ``mark`` of every two neighbouring lines and of every long line,
+    with its document's keys and the numbers of its ``first`` and ``last`` line."""
+    numbered = F.transform(F.split(docs[text_col], "\n"), lambda line, at: F.when(has_words(line), F.struct(
+        at.alias("at"), F.xxhash64(line).alias("hash"),
+        # fifty words take at least 99 characters
+        F.when(F.length(line) >= 2 * MIN_WORDS - 1, F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+")) >= MIN_WORDS)
+        .otherwise(False).alias("long"))))
+    lines = docs.select(F.struct(F.col(id_col)).alias("doc"), *row_keys(docs, id_col, text_col),
+                        F.array_compact(numbered).alias("lines"))
+    following = F.slice("lines", 2, F.greatest(F.size("lines"), F.lit(1)))
+    both = lines.select("doc", *KEY, F.explode(F.zip_with("lines", following, lambda a, b: F.struct(a.alias("a"), b.alias("b")))).alias("x"))
+
+    def mark(last: str, value: Column, holds: Column) -> Column:
+        return F.when(holds, F.struct(F.col("x.a.at").alias("first"), F.col(last).alias("last"), value.alias("mark")))
+    pair = mark("x.b.at", F.xxhash64("x.a.hash", "x.b.hash"), F.col("x.b").isNotNull())
+    alone = mark("x.a.at", F.xxhash64(F.lit("line"), "x.a.hash"), F.col("x.a.long"))
+    return both.select("doc", *KEY, F.explode(F.array_compact(F.array(pair, alone))).alias("m")).select("doc", *KEY, "m.*")
+
+
+def repeated_marks(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Places of marks that occur elsewhere too, and whether the same lines stand
+    earlier (by document id, then place)."""
+    marks = staged(line_marks(docs, id_col, text_col), "line_marks")
+    place = F.struct("doc", *KEY, "first")
+    keepers = staged(marks.groupBy("mark").agg(F.count("*").alias("places"), F.min(place).alias("keeper"))
+                     .filter("places > 1"), "repeated_marks")
+    hot = F.col("places") > HOT * marks.count()
+    frequent = F.broadcast(keepers.filter(hot))
+    found = (marks.join(frequent, "mark")
+             .unionByName(marks.join(frequent, "mark", "left_anti").join(keepers.filter(~hot), "mark")))
+    return found.select(*KEY, "first", "last", "mark", (place != F.col("keeper")).alias("repeats"))
+
+
+def by_document(docs: DataFrame, places: DataFrame, id_col: str, text_col: str, *fields: str) -> DataFrame:
+    """``docs`` with an array ``places`` of their rows of that table, in order; null for none."""
+    lists = places.groupBy(*KEY).agg(F.array_sort(F.collect_set(F.struct(*fields))).alias("places"))
+    id_key, text_key = row_keys(docs, id_col, text_col)
+    return docs.join(lists, (id_key == lists["id_key"]) & (text_key == lists["text_key"]), "left").select(
+        F.struct(*[docs[c] for c in docs.columns]).alias("doc"), "places")
+
+
+def differing_marks(docs: DataFrame, found: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """Marks that stand for lines of different bytes."""
+    lines = F.split(F.col("doc")[text_col], "\n")
+    texts = F.transform(F.array(lines), lambda text: F.transform("places", lambda p: F.struct(
+        p["mark"].alias("mark"), F.concat_ws("\n", text[p["first"]], F.when(p["last"] > p["first"], text[p["last"]])).alias("lines"))))[0]
+    return (by_document(docs, found, id_col, text_col, "first", "last", "mark").filter("places is not null")
+            .select(F.explode(texts).alias("x")).groupBy("x.mark")
+            .agg(F.min("x.lines").alias("low"), F.max("x.lines").alias("high")).filter("low != high").select("mark"))
 
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              keep_emptied: bool = True) -> DataFrame:
     """``docs`` with later copies of repeated passages cut out of ``text_col``.
 
-    All columns stay. A document that only repeats others is left without words,
-    or leaves the table if ``keep_emptied`` is false; all other rows stay. Null and empty texts do not change, nor do the order and the
+    A line goes if it and a neighbour stand side by side at an earlier place, or
+    if it has ``MIN_WORDS`` words and stands there alone. Its first place in the
+    corpus always stays. All columns stay. A document that only repeats others is
+    left without words, or leaves the table if ``keep_emptied`` is false; all
+    other rows stay. Null and empty texts do not change, nor do the order and the
     bytes of the lines that stay. Rows equal in id and text get equal results.
+    Should two different pairs of lines share a hash, both stay.
     """
-    passages = repeated_passages(repeated_chunks(docs, id_col, text_col))
-    removed = passages.groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("first", "last"))).alias("spans"))
+    found = staged(repeated_marks(docs, id_col, text_col), "repeated_places")
+    differing = staged(differing_marks(docs, found, id_col, text_col), "differing_marks")
+    repeats = found.filter("repeats").join(differing, "mark", "left_anti")
 
     @F.arrow_udf("string")
-    def without(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def without(texts: pa.Array, places: pa.Array) -> pa.Array:
         out = []
-        for text, cuts in zip(texts, spans):
+        for text, cuts in zip(texts, places):
             text, cuts = text.as_py(), cuts.as_py()
             if cuts:
                 lines, kept, at = text.split("\n"), [], 0
                 for cut in cuts:
                     kept += lines[at:cut["first"]]
-                    at = cut["last"] + 1
+                    at = max(at, cut["last"] + 1)
                 text = "\n".join(kept + lines[at:])
             out.append(text)
         return pa.array(out, pa.string())
 
-    id_key, text_key = row_keys(docs, id_col, text_col)
-    joined = docs.join(removed, (id_key == removed["id_key"]) & (text_key == removed["text_key"]), "left")
+    text = F.col("doc")[text_col]
     # called non-deterministic, the cut is made once and not again for the filter
-    cut = without.asNondeterministic()(docs[text_col], removed["spans"]).alias(text_col)
-    rows = joined.select(F.struct(*[cut if c == text_col else docs[c] for c in docs.columns]).alias("doc"),
-                         (removed["spans"].isNotNull() & has_words(docs[text_col])).alias("had_words"))
+    cut = without.asNondeterministic()(text, F.col("places")).alias(text_col)
+    rows = by_document(docs, repeats, id_col, text_col, "first", "last").select(
+        F.struct(*[cut if c == text_col else F.col("doc")[c].alias(c) for c in docs.columns]).alias("doc"),
+        (F.col("places").isNotNull() & has_words(text)).alias("had_words"))
     if not keep_emptied:
         rows = rows.filter(~F.col("had_words") | has_words(F.col("doc")[text_col]))
     return rows.select("doc.*")

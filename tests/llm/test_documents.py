@@ -139,6 +139,35 @@ def test_blank_lines_do_not_divide_a_passage(spark):
     assert texts == dict(rows) | {2: "Another own line\n\n\nanother end"}
 
 
+def test_passages_go_whatever_stands_around_them(spark):
+    # made-up documents: shared passages between lines that are shared, too, or their own
+    rng = random.Random(3)
+    passages = [[f"passage {p} line {k}" for k in range(rng.randrange(2, 6))] for p in range(12)]
+    long_line = " ".join(f"long{i}" for i in range(50))
+    rows = []
+    for i in range(80):
+        lines = []
+        for _ in range(rng.randrange(1, 7)):
+            lines += rng.choice([rng.choice(passages), [f"menu {rng.randrange(9)}"], [f"own {rng.random()}"], ["", "  "], [long_line]])
+        rows.append((i, "\n".join(lines)))
+    rows += [rows[5], (200, None), (201, ""), (202, "\n")]
+    seen, expected = set(), {}
+    for i, text in sorted(set(rows), key=lambda r: r[0]):
+        lines = text.split("\n") if text is not None else []
+        full, gone = [k for k, line in enumerate(lines) if line.strip()], set()
+        for a, b in zip(full, full[1:] + [None]):
+            units = [(a, lines[a])] if len(lines[a].split()) >= 50 else []
+            for last, unit in units + ([(b, (lines[a], lines[b]))] if b else []):
+                gone |= set(range(a, last + 1)) if unit in seen else set()
+                seen.add(unit)
+        expected[i] = None if text is None else "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    got = line_dedup.remove_repeated_passages(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert len(got) == len(rows) and dict(map(tuple, got)) == expected
+    # every line of a passage stays at its first place alone
+    kept = [line for i, text in expected.items() if i != 5 for line in (text or "").split("\n")]
+    assert all(kept.count(line) <= 1 for passage in passages for line in passage)
+
+
 def test_documents_of_repeats_alone_leave_the_corpus(spark, docs):
     stage = dict(corpus_pipeline.STAGES)["line_dedup"]
     rows = [tuple(r) for r in stage(spark, docs, "").collect()]
