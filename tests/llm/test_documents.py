@@ -221,6 +221,33 @@ def test_language_and_license_notices(spark, docs):
     assert [(r["id"], r["license"], r["first_word"], r["last_word"]) for r in got] == [(1, "MIT", 2, 6)]
 
 
+def test_short_notices_are_found_beside_long_ones(spark):
+    # made-up notices of 5 to 1,500 words, in every order, with and without words between them
+    rng = random.Random(8)
+    notices = {f"license{n}x{k}": " ".join(f"term{rng.randrange(10 ** 6)}" for _ in range(n)) for n in (5, 6, 9, 20, 21, 300, 1500) for k in range(3)}
+    templates = spark.createDataFrame(list(notices.items()), "license string, notice string")
+    rows, expected = [], set()
+    for i in range(60):
+        parts, at = [], 0
+        for name in rng.sample(sorted(notices), 6):
+            gap = ["between"] * rng.choice([0, 0, 1, 7])
+            parts += gap + notices[name].split()
+            at += len(gap)
+            expected.add((i, name, at, len(parts) - 1))
+            at = len(parts)
+        rows.append((i, " ".join(parts)))
+    rows += [(100, None), (101, ""), (102, "four words are few")]
+    got = licenses.find_notices(spark.createDataFrame(rows, "doc_id bigint, text string"), templates).collect()
+    assert {(r["id"], r["license"], r["first_word"], r["last_word"]) for r in got if r["contained"] == 1} == expected
+    assert len(got) == len(expected)
+
+
+def test_every_license_notice_is_found(spark):
+    rows = [(i, f"Some words. {notice}\nMore words.") for i, (_, notice) in enumerate(licenses.NOTICES)]
+    got = licenses.find_notices(spark.createDataFrame(rows, "doc_id bigint, text string"), licenses.notice_templates(spark)).collect()
+    assert {(i, name) for i, (name, _) in enumerate(licenses.NOTICES)} <= {(r["id"], r["license"]) for r in got}
+
+
 def test_language_model_base_score_and_order(docs):
     import math
     from collections import Counter
