@@ -92,3 +92,33 @@ def test_results_do_not_depend_on_partitioning(spark):
     two = sorted(map(tuple, ivf.search(qd, frame, postings.repartition(7), 4, 2, dim=8).collect()))
     assert one == two
     assert np.isfinite(centroids).all()
+
+
+def test_a_task_holds_few_doubles_at_once():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    dim, n = 512, 10_000
+    rng = np.random.default_rng(5)
+    asked, held = rng.integers(-3, 4, (20, dim)).astype(float), rng.integers(-3, 4, (n, dim)).astype(np.float32)
+    held[5000:] = held[5000]                                    # many ids tie
+
+    def batch(is_vector, ids, vecs, kind):
+        lists = pa.ListArray.from_arrays(pa.array(np.arange(len(ids) + 1, dtype=np.int32) * dim), pa.array(vecs.reshape(-1), kind))
+        zero, none = pa.array(np.zeros(len(ids), np.int32)), pa.nulls(len(ids), pa.list_(kind))
+        return pa.RecordBatch.from_arrays(
+            [zero, zero, zero, pa.array([is_vector] * len(ids)), pa.array(ids), pa.array(np.full(len(ids), 3, np.int32)),
+             none if is_vector else lists, lists if is_vector else none],
+            names=["group", "bunch", "part", "is_vector", "id", "k", "query", "vec"])
+
+    asked[0] = held[5000]
+    batches = [batch(False, np.arange(20), asked, pa.float64()), batch(True, np.arange(n), held, pa.float32())]
+    for whole in (False, True):
+        tracemalloc.start()
+        found = pa.Table.from_batches(similarity._score_sorted(iter(batches), dim, None, True, whole)).to_pylist()
+        peak = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert [r["id"] for r in found if r["query_id"] == 0] == [5000, 5001, 5002]
+        assert len(found) == 60
+        assert peak < n * dim * 8
