@@ -5,6 +5,10 @@ Each byte is eight binary decisions. A node stands for a context of up to
 which bit followed. Krichevsky-Trofimov estimates of all depths are mixed, each
 weighted by how well it describes the training text. A context that never
 occurred in training says nothing: the mixture then ends at the deepest known one.
+
+Contexts with the same last bytes are a tree of their own below the node of these
+bytes. Such parts are fitted apart from each other: first from the deepest nodes
+up, then, once the few nodes above them are known, from the top down.
 """
 
 from __future__ import annotations
@@ -43,74 +47,69 @@ def bit_nodes(codes: np.ndarray, bit: int) -> tuple[np.ndarray, np.ndarray]:
     return (codes & ~np.uint64(255)) | prefix, (last >> np.uint64(7 - bit)) & np.uint64(1)
 
 
-class ContextTree:
-    """Fitted to the counts of distinct context codes, which come sorted."""
-
-    def __init__(self, codes: np.ndarray, counts: np.ndarray, depth: int):
-        self.depth = depth
+def count_nodes(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Deepest nodes of sorted distinct codes, and how often a 0 and a 1 followed."""
+    found = []
+    for bit in range(8):
         # sorted codes bring the uses of a node together, so each bit's counts are sums of runs
-        found = []
-        for bit in range(8):
-            keys, ways = bit_nodes(codes, bit)
-            starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, int)
-            both = [np.add.reduceat(counts * (ways == w), starts).astype(float) if len(starts) else np.zeros(0) for w in (0, 1)]
-            found.append((keys[starts], *both))
-        keys, zero, one = map(np.concatenate, zip(*found))
-        levels, below = [], None
-        for d in range(depth, -1, -1):
-            nodes, parent = np.unique(keys, return_inverse=True)
-            zero, one = (np.bincount(parent, n, len(nodes)) for n in (zero, one))
+        keys, ways = bit_nodes(codes, bit)
+        starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]]) if len(keys) else np.zeros(0, int)
+        both = [np.add.reduceat(counts * (ways == w), starts).astype(float) if len(starts) else np.zeros(0) for w in (0, 1)]
+        found.append((keys[starts], *both))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+class Levels:
+    """Nodes of neighbouring depths, fitted from the deepest up.
+
+    ``below`` is the log probability of the training text under all that lies
+    deeper than the given nodes, or None if nothing does. Nodes that are equal at
+    the first of the ``depths`` are added up.
+    """
+
+    def __init__(self, keys: np.ndarray, zero: np.ndarray, one: np.ndarray, below: np.ndarray | None, depths: range):
+        self.levels = []
+        for depth in depths:
+            nodes, place = np.unique(keys & np.uint64((1 << 8 * (depth + 1)) - 1), return_inverse=True)
+            zero, one = (np.bincount(place, n, len(nodes)) for n in (zero, one))
             own = log_gamma(zero + 0.5) + log_gamma(one + 0.5) - log_gamma(zero + one + 1) - np.log(np.pi)
             if below is None:
                 mixed, share = own, np.ones(len(nodes))
             else:
-                deeper = np.bincount(parent, below, len(nodes))
-                mixed = np.logaddexp(own, deeper) - np.log(2)
+                mixed = np.logaddexp(own, np.bincount(place, below, len(nodes))) - np.log(2)
                 share = np.exp(own - np.log(2) - mixed)
-            levels.append((nodes, parent, (one + 0.5) / (zero + one + 1), share))
-            below = mixed
-            keys = nodes & np.uint64((1 << 8 * max(d, 1)) - 1)
-        # from the root down: the mixture if contexts were known to this depth only
-        self.levels, sure, rest = [], None, None
-        for at in range(depth, -1, -1):
-            nodes, _, estimate, share = levels[at]
-            if sure is not None:
-                parent = levels[at + 1][1]
-                sure, rest = sure[parent], rest[parent]
-            else:
-                sure, rest = np.zeros(len(nodes)), np.ones(len(nodes))
-            self.levels.append((nodes, (sure + rest * estimate).astype(np.float32)))
+            self.levels.append((nodes, place, (one + 0.5) / (zero + one + 1), share))
+            keys, below = nodes, mixed
+        self.top = keys, zero, one, below
+
+    def spread(self, sure: np.ndarray, rest: np.ndarray) -> tuple[list, np.ndarray, np.ndarray]:
+        """Go down from the top nodes, for which the depths above have settled
+        ``sure`` of the probability of a 1 and left the weight ``rest``.
+
+        Returns each depth's nodes with the mixture if contexts were known to this
+        depth only, and what is settled and left below the deepest nodes.
+        """
+        out = []
+        for at in reversed(range(len(self.levels))):
+            nodes, _, estimate, share = self.levels[at]
+            if out:
+                place = self.levels[at + 1][1]
+                sure, rest = sure[place], rest[place]
+            out.append((nodes, (sure + rest * estimate).astype(np.float32)))
             sure, rest = sure + rest * share * estimate, rest * (1 - share)
-        self.codes = codes
-        self.known = self.fresh(codes).astype(np.float32)
-
-    def fresh(self, codes: np.ndarray) -> np.ndarray:
-        """log10 probability of each code's last byte after its context."""
-        out = np.zeros(len(codes))
-        for bit in range(8):
-            keys, way = bit_nodes(codes, bit)
-            one = np.full(len(codes), 0.5)
-            for d, (nodes, mixed) in enumerate(self.levels):
-                key = keys & np.uint64((1 << 8 * (d + 1)) - 1)
+        return out, sure, rest
+
+
+def log10_probabilities(codes: np.ndarray, levels: list) -> np.ndarray:
+    """Of each code's last byte after its context; ``levels`` start with depth 0."""
+    out = np.zeros(len(codes))
+    for bit in range(8):
+        keys, way = bit_nodes(codes, bit)
+        one = np.full(len(codes), 0.5)
+        for depth, (nodes, mixed) in enumerate(levels):
+            if len(nodes):
+                key = keys & np.uint64((1 << 8 * (depth + 1)) - 1)
                 at = np.minimum(np.searchsorted(nodes, key), len(nodes) - 1)
                 one = np.where(nodes[at] == key, mixed[at], one)
-            out += np.log10(np.where(way == 1, one, 1 - one))
-        return out
-
-    def log10_probabilities(self, texts: list[bytes]) -> np.ndarray:
-        """Of whole texts as ``normal_bytes`` gives them."""
-        if not len(self.codes):
-            return np.array([-len(data) * 8 * float(np.log10(2)) for data in texts])
-        out, new = np.zeros(len(texts)), []
-        for k, data in enumerate(texts):
-            # the sum does not depend on the order, and sorted lookups stay in the cache
-            codes = np.sort(contexts(data, self.depth))
-            at = np.minimum(np.searchsorted(self.codes, codes), len(self.codes) - 1)
-            seen = self.codes[at] == codes
-            out[k] = self.known[at].sum(where=seen, dtype=float)
-            new.append(codes[~seen])
-        # contexts that training did not have are few: all texts' are worked out together
-        if texts:
-            owner = np.repeat(np.arange(len(texts)), [len(codes) for codes in new])
-            out += np.bincount(owner, self.fresh(np.concatenate(new)), len(texts))
-        return out
+        out += np.log10(np.where(way == 1, one, 1 - one))
+    return out

@@ -263,6 +263,75 @@ def test_language_model_base_score_and_order(docs):
     assert rows[3]["score"] > rows[3]["base_score"]
 
 
+def tree_scores(training, texts, depth=4):
+    """log10 probabilities of texts by context-tree weighting, worked out node by node."""
+    import math
+
+    def decisions(text):
+        data = "\n" * depth + " ".join(words(text)) + "\n"
+        data = data.encode()
+        for i in range(depth, len(data)):
+            bits = f"{data[i]:08b}"
+            for b in range(8):
+                yield [(data[i - d:i], bits[:b]) for d in range(depth + 1)], int(bits[b])
+
+    counts, below, mixed = {}, {}, {}
+    for text in training:
+        for path, way in decisions(text):
+            for node in path:
+                counts.setdefault(node, [0, 0])[way] += 1
+
+    def own(node):
+        zero, one = counts[node]
+        return math.lgamma(zero + 0.5) + math.lgamma(one + 0.5) - math.lgamma(zero + one + 1) - math.log(math.pi)
+
+    for node in sorted(counts, key=lambda node: -len(node[0])):
+        mixed[node] = own(node)
+        if len(node[0]) < depth:
+            a, b = sorted((own(node), below[node]))
+            mixed[node] = b + math.log1p(math.exp(a - b)) - math.log(2)
+        if node[0]:
+            up = (node[0][1:], node[1])
+            below[up] = below.get(up, 0) + mixed[node]
+
+    def score(text):
+        total = 0
+        for path, way in decisions(text):
+            path = [node for node in path if node in counts]
+            sure, rest = 0 if path else 0.5, 1
+            for node in path:
+                share = 1 if node == path[-1] else math.exp(own(node) - math.log(2) - mixed[node])
+                sure += rest * share * (counts[node][1] + 0.5) / (sum(counts[node]) + 1)
+                rest *= 1 - share
+            total += math.log10(sure if way else 1 - sure)
+        return total
+    return [score(text) for text in texts]
+
+
+@pytest.mark.parametrize("room", [4_000_000, 50])
+def test_language_model_uses_whole_contexts_however_many_there_are(docs, monkeypatch, room):
+    monkeypatch.setattr(language_model, "MAX_CONTEXTS", room)
+    few = docs.filter("doc_id not in (7, 8, 11)")
+    texts = {r[0]: r[1] for r in ROWS if r[0] not in (7, 8, 11, None)}
+    rows = {r["id"]: r["score"] for r in language_model.score_texts(few, few["doc_id"] < 9).collect() if r["id"]}
+    expected = tree_scores([r[1] for r in ROWS if r[0] in (1, 2, 3, 4, 5, 6)], texts.values())
+    assert rows == pytest.approx(dict(zip(texts, expected)), rel=1e-5)
+
+
+def test_pieces_part_no_subtree(monkeypatch):
+    import numpy as np
+    import pyarrow as pa
+    monkeypatch.setattr(language_model, "PIECE", 10)
+    subtree = np.repeat([1, 2, 5, 6, 9], [4, 50, 1, 8, 20])
+    table = pa.table({"subtree": subtree, "value": (np.arange(83)[::-1] << 24) + (subtree << 8), "n": subtree, "uses": subtree + 1})
+    pieces = list(language_model.whole_subtrees(table.to_batches(max_chunksize=7)))
+    groups = [set(n.tolist()) for _, n, _ in pieces]
+    assert len(pieces) > 2 and sum(map(len, groups)) == 5
+    assert sum(len(codes) for codes, _, _ in pieces) == 83
+    assert all((np.diff(codes.astype(np.int64)) > 0).all() and (codes >> np.uint64(8) & np.uint64(0xFFFF) == n).all()
+               and (uses == n + 1).all() for codes, n, uses in pieces)
+
+
 def test_quality_of_held_out_texts(spark):
     good = [(i, " ".join(f"word{(i * 7 + k * k) % 50}" for k in range(60)), 1) for i in range(0, 200, 2)]
     bad = [(i, " ".join(f"word{(i + k) % 50}###" for k in range(60)), 0) for i in range(1, 200, 2)]
