@@ -17,20 +17,15 @@ from pyspark.sql import functions as F
 
 from docweave.operators import chunking
 from docweave.operators.generation import generation_udf
-from docweave.operators.parsing import OfflineParser
+from docweave.operators.parsing import OfflineParser, parse_blocks
 from docweave.sources.parsed import PARSED_CONTENT
 
 
 def _parse_udf(parser):
     @F.pandas_udf(PARSED_CONTENT)
     def parse_document(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
-        for paths, contents in batches:
-            rows = []
-            for path, content in zip(paths, contents):
-                try:
-                    rows.append(parser.parse(path, bytes(content) if content is not None else b""))
-                except Exception as err:
-                    rows.append({"document": None, "error": f"{type(err).__name__}: {err}"})
+        files = (pd.DataFrame({"path": paths, "content": contents}) for paths, contents in batches)
+        for _, rows in parse_blocks(files, parser):
             yield pd.DataFrame({"document": [r["document"] for r in rows],
                                 "error": [r["error"] for r in rows]})
     return parse_document

@@ -2,18 +2,21 @@
 
 Splitting is sequential inside one text, so the splitter is a small Python
 helper run by an Arrow-batched pandas UDF that returns the chunk array of a
-row; ``posexplode`` then turns it into rows. No shuffle is involved: chunks
-are produced in the partition that holds their document.
+row, for a small block of texts at a time; ``posexplode`` then turns it into
+rows. No shuffle is involved: chunks are produced in the partition that holds
+their document.
 """
 
 from __future__ import annotations
 
 import functools
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from docweave.functions.blocks import small_blocks
 from docweave.functions.splitter import DOCUMENT_SEPARATORS, PAGE_SEPARATORS, split_text
 from docweave.functions.text import col_of, has_text
 
@@ -26,8 +29,10 @@ def _splitter_udf(size: int, overlap: int, separators: tuple[str, ...]):
     seps = list(separators)
 
     @F.pandas_udf("array<string>")
-    def split(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda t: split_text(t, size, overlap, seps) if isinstance(t, str) else [])
+    def split(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            for texts in small_blocks(batch, batch):
+                yield texts.map(lambda t: split_text(t, size, overlap, seps) if isinstance(t, str) else [])
 
     return split
 
