@@ -3,7 +3,7 @@
 Every round advances every open conversation by one step: a conversation
 whose latest item is a tool call gets its pending calls run (all searches of
 the round form one similarity join); any other open conversation gets one
-model step (an iterator UDF over whole conversations, each bounded by the
+model step (a Python step over whole conversations, each bounded by the
 step limit). An assistant message closes a conversation. Model and tool
 steps both count toward ``max_iter``; conversations still open after it get
 a fixed limit message. Each round's new items are written to the run folder
@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from functools import reduce
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +30,9 @@ LIMIT_MESSAGE = "I could not finish within the step limit; please narrow the que
 ITEM_COLUMNS = ["request_id", "seq", "type", "role", "content", "name", "call_id", "arguments"]
 ITEM_SCHEMA = ("request_id bigint, seq int, type string, role string, content string, name string, "
                "call_id string, arguments string")
+ITEM_ARROW = pa.schema([("request_id", pa.int64()), ("seq", pa.int32()), *((name, pa.string()) for name in ITEM_COLUMNS[2:])])
+# Conversations that a task holds as Python objects at once.
+STEP_BLOCK = 256
 
 
 def _null():
@@ -58,22 +61,23 @@ def _last_items(history: DataFrame, produced: DataFrame) -> DataFrame:
 
 
 def _model_step_fn(model):
-    def step(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
+    def step(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # conversations become Python objects a few at a time, as these take much more memory
+        some = (batch.slice(at, STEP_BLOCK) for batch in batches for at in range(0, batch.num_rows, STEP_BLOCK))
+        for block in some:
             out = []
-            for request_id, base, items in zip(pdf["request_id"], pdf["base"], pdf["items"]):
-                messages = [dict(m) for m in items]
+            for row in block.to_pylist():
                 try:
-                    produced = model.step(messages)
+                    produced = model.step(row["items"])
                 except Exception as err:
                     produced = [{"type": "message", "role": "assistant",
                                  "content": f"Error: model call failed ({type(err).__name__})"}]
                 for i, item in enumerate(produced):
-                    out.append({"request_id": int(request_id), "seq": int(base) + i,
+                    out.append({"request_id": row["request_id"], "seq": row["base"] + i,
                                 "type": item.get("type"), "role": item.get("role"),
                                 "content": item.get("content"), "name": item.get("name"),
                                 "call_id": item.get("call_id"), "arguments": item.get("arguments")})
-            yield pd.DataFrame(out, columns=ITEM_COLUMNS)
+            yield pa.RecordBatch.from_pylist(out, schema=ITEM_ARROW)
     return step
 
 
@@ -171,4 +175,4 @@ def _model_step(history: DataFrame, produced: DataFrame, model_ids: DataFrame, b
                          m["type"].alias("type"), m["role"].alias("role"), m["content"].alias("content"),
                          m["name"].alias("name"), m["call_id"].alias("call_id"),
                          m["arguments"].alias("arguments"))).alias("items")))
-    return convo.mapInPandas(step_fn, ITEM_SCHEMA)
+    return convo.mapInArrow(step_fn, ITEM_SCHEMA)

@@ -1,6 +1,8 @@
 import json
 import tempfile
 
+import pyarrow as pa
+
 from docweave.operators import agent_run
 
 REQUEST_SCHEMA = ("request_id bigint, received_at timestamp, conversation_id string, "
@@ -74,3 +76,21 @@ def test_parallel_calls_all_run(spark):
     assert set(outputs) == {"a", "b"}
     assert outputs["b"] == "Error: unknown_tool"
     assert rows[-1].content == "done"
+
+
+def test_model_steps_are_handed_on_before_all_are_made():
+    class Counting:
+        asked = 0
+
+        def step(self, messages):
+            self.asked += 1
+            return [{"type": "message", "role": "assistant", "content": messages[-1]["content"]}]
+
+    # made-up conversations of one message
+    rows = [{"request_id": i, "base": 3, "items": [{"type": "message", "role": "user", "content": f"question {i}"}]} for i in range(1000)]
+    model = Counting()
+    steps = agent_run._model_step_fn(model)(iter([pa.RecordBatch.from_pylist(rows)]))
+    first = next(steps).to_pylist()
+    assert model.asked == len(first) < 1000
+    items = first + [item for block in steps for item in block.to_pylist()]
+    assert [(r["request_id"], r["seq"], r["content"]) for r in items] == [(i, 3, f"question {i}") for i in range(1000)]
